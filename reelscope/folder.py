@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import dedupe
+from reelscope.plans import feeds as FD
 from reelscope.plans import ratings as R
+from reelscope.plans import reports as RP
+from reelscope.plans import reviews as RV
 from reelscope.sources.tables import Tables
 
 
@@ -113,3 +116,124 @@ def dedupe_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_users(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe.dedupe_users(Tables(spark, folder).users())
+
+
+# Rating report files ------------------------------------------------------
+
+
+def movie_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.movie_report_text(t.ratings(), t.movies())
+
+
+def genre_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.genre_report_text(t.ratings(), t.movies())
+
+
+def gender_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.gender_report_text(t.ratings(), t.users(), t.movies())
+
+
+def age_band_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.age_band_report_text(t.ratings(), t.users(), t.movies())
+
+
+# Feed lines ----------------------------------------------------------------
+
+
+def parse_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.parse_movie_lines(Tables(spark, folder).feed_lines())
+
+
+def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.parse_rating_lines(Tables(spark, folder).feed_lines())
+
+
+def parse_user_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.parse_user_lines(Tables(spark, folder).feed_lines())
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.quarantine_bad_lines(Tables(spark, folder).feed_lines())
+
+
+# Reviews -------------------------------------------------------------------
+
+
+def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned review rows of a folder, the input of every review count."""
+    t = Tables(spark, folder)
+    return RV.clean_reviews(t.reviews(), t.stopwords())
+
+
+def load_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.load_stopwords(Tables(spark, folder).stopwords())
+
+
+def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.tokenize_reviews(Tables(spark, folder).reviews())
+
+
+def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RV.remove_stopwords(t.reviews(), t.stopwords())
+
+
+def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaned_reviews(spark, folder)
+
+
+def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.top_words(cleaned_reviews(spark, folder))
+
+
+def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.category_counts(cleaned_reviews(spark, folder))
+
+
+def aspect_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.aspect_counts(cleaned_reviews(spark, folder))
+
+
+def most_negative_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.most_negative_aspect(cleaned_reviews(spark, folder))
+
+
+def most_positive_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.most_positive_aspect(cleaned_reviews(spark, folder))
+
+
+def top_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.top_words_by_category(cleaned_reviews(spark, folder))
+
+
+def top_positive_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.top_positive_words_by_category(cleaned_reviews(spark, folder))
+
+
+def top_negative_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.top_negative_words_by_category(cleaned_reviews(spark, folder))
+
+
+def top_words_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.top_words_by_aspect(cleaned_reviews(spark, folder))
+
+
+def review_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.review_count_report(cleaned_reviews(spark, folder))
+
+
+def sentiment_leader_report(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.sentiment_leader_report(cleaned_reviews(spark, folder))
+
+
+def category_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return RV.category_sentiment_counts(cleaned_reviews(spark, folder))
+
+
+def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RV.stopword_hits(t.reviews(), t.stopwords())

@@ -468,3 +468,7 @@ SELECT u.gender, {BAND_SQL.replace('age', 'u.age')} AS band, count(*) AS n_users
        CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_ratings
 FROM kept_users u LEFT JOIN per_user p ON u.user_id = p.user_id GROUP BY 1, 2
 """
+
+DEDUPE_MOVIES_SQL = f"WITH {KEPT_MOVIES_CTE} SELECT movie_id, title, genres FROM kept_movies"
+
+DEDUPE_USERS_SQL = f"WITH {KEPT_USERS_CTE} SELECT user_id, gender, age, occupation, zip FROM kept_users"

@@ -7,9 +7,8 @@ import pytest
 from reelscope import folder
 from reelscope.plans import ratings as R
 from tests.compare import assert_same_rows
+from tests.conftest import table_folder
 
-DEDUPE_MOVIES_SQL = f"WITH {R.KEPT_MOVIES_CTE} SELECT * FROM kept_movies"
-DEDUPE_USERS_SQL = f"WITH {R.KEPT_USERS_CTE} SELECT * FROM kept_users"
 
 CASES = {
     "movie_rating_report": R.MOVIE_RATING_REPORT_SQL,
@@ -32,16 +31,14 @@ CASES = {
     "latest_ratings": R.LATEST_RATINGS_SQL,
     "user_genre_profile": R.USER_GENRE_PROFILE_SQL,
     "rater_demographics": R.RATER_DEMOGRAPHICS_SQL,
-    "dedupe_movies": DEDUPE_MOVIES_SQL,
-    "dedupe_users": DEDUPE_USERS_SQL,
+    "dedupe_movies": R.DEDUPE_MOVIES_SQL,
+    "dedupe_users": R.DEDUPE_USERS_SQL,
 }
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, duck_cache, which, name):
-    from tests.conftest import table_folder
-
     path = table_folder(which)
     actual = getattr(folder, name)(spark, path).toPandas()
     expected = duck_cache(path).sql(CASES[name]).df()
