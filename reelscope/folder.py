@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import dedupe
+from reelscope.plans import catalog as CT
 from reelscope.plans import feeds as FD
+from reelscope.plans import quality as QA
 from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
 from reelscope.plans import reviews as RV
-from reelscope.sources.tables import Tables
+from reelscope.plans import words as WD
+from reelscope.sources.tables import Tables, read_in_arrival_order
 
 
 def movie_rating_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,3 +240,74 @@ def category_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return RV.stopword_hits(t.reviews(), t.stopwords())
+
+
+# Word and label statistics -------------------------------------------------
+
+
+def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.word_document_frequency(cleaned_reviews(spark, folder))
+
+
+def word_tfidf_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.word_tfidf_by_category(cleaned_reviews(spark, folder))
+
+
+def top_bigrams(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.top_bigrams(cleaned_reviews(spark, folder))
+
+
+def word_sentiment_split(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.word_sentiment_split(cleaned_reviews(spark, folder))
+
+
+def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.review_length_stats(cleaned_reviews(spark, folder))
+
+
+def sentiment_share_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.sentiment_share_by_aspect(cleaned_reviews(spark, folder))
+
+
+def shared_review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.shared_review_texts(Tables(spark, folder).reviews())
+
+
+def label_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.label_combinations(Tables(spark, folder).reviews())
+
+
+# Catalogue -----------------------------------------------------------------
+
+
+def genre_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return CT.genre_movie_counts(Tables(spark, folder).movies())
+
+
+def genre_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return CT.genre_pair_counts(Tables(spark, folder).movies())
+
+
+def shared_movie_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return CT.shared_movie_titles(Tables(spark, folder).movies())
+
+
+# Data quality --------------------------------------------------------------
+
+
+def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return QA.validate_ratings(t.ratings(), t.movies(), t.users())
+
+
+def duplicate_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.duplicate_rating_rows(Tables(spark, folder).ratings())
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every late rating row of the folder's ratings, in file arrival order."""
+    return QA.late_arrivals(read_in_arrival_order(spark, folder, "ratings"))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.late_arrival_report(late_arrivals(spark, folder))

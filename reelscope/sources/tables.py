@@ -8,6 +8,7 @@ pushdown still apply.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MOVIES_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
 USERS_SCHEMA = "user_id BIGINT, gender STRING, age INT, occupation STRING, zip STRING"
@@ -59,3 +60,13 @@ class Tables:
 
     def stopwords(self) -> DataFrame:
         return read_table(self.spark, self.folder, "stopwords")
+
+
+def read_in_arrival_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its arrival position: ``_file`` (file path) and ``_row`` (row index in the file).
+
+    Both come from Parquet file metadata, so arrival order survives however
+    the rows are later partitioned.
+    """
+    df = read_table(spark, folder, name)
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
