@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import dedupe
+from reelscope.plans import approx as AP
 from reelscope.plans import catalog as CT
 from reelscope.plans import feeds as FD
 from reelscope.plans import quality as QA
 from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
 from reelscope.plans import reviews as RV
+from reelscope.plans import similarity as SM
 from reelscope.plans import words as WD
 from reelscope.sources.tables import Tables, read_in_arrival_order
 
@@ -311,3 +313,34 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return QA.late_arrival_report(late_arrivals(spark, folder))
+
+
+# Approximate aggregates ----------------------------------------------------
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_distinct_raters_per_movie(Tables(spark, folder).ratings())
+
+
+def approx_rating_quantiles_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return AP.approx_rating_quantiles_per_genre(t.ratings(), t.movies())
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_top_words(cleaned_reviews(spark, folder))
+
+
+def approx_vocabulary_size_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_vocabulary_size_by_category(cleaned_reviews(spark, folder))
+
+
+# Similarity ----------------------------------------------------------------
+
+
+def movie_similarity_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return SM.movie_similarity_top_k(Tables(spark, folder).ratings())
+
+
+def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return SM.near_duplicate_reviews(cleaned_reviews(spark, folder))
