@@ -13,6 +13,7 @@ from reelscope.operators import dedupe
 from reelscope.plans import approx as AP
 from reelscope.plans import catalog as CT
 from reelscope.plans import feeds as FD
+from reelscope.plans import models as ML
 from reelscope.plans import quality as QA
 from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
@@ -344,3 +345,36 @@ def movie_similarity_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return SM.near_duplicate_reviews(cleaned_reviews(spark, folder))
+
+
+# Models --------------------------------------------------------------------
+
+
+def baseline_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.baseline_bias_model(Tables(spark, folder).ratings())
+
+
+def rating_prediction_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.rating_prediction_holdout(Tables(spark, folder).ratings())
+
+
+def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ML.als_recommendations(t.ratings(), t.movies())
+
+
+def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ML.user_taste_clusters(t.ratings(), t.movies())
+
+
+def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.sentiment_classifier(cleaned_reviews(spark, folder))
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.category_classifier(cleaned_reviews(spark, folder))
+
+
+def review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.review_topics(cleaned_reviews(spark, folder))
