@@ -31,8 +31,10 @@ def float_two_decimals(c, empty: str = "NaN") -> Column:
     A mean of 3.725 prints ``3.72`` because its nearest float lies just below.
     Null prints ``empty``.
     """
-    narrowed = _col(c).cast("float").cast("double")
-    return F.coalesce(F.format_string("%.2f", F.round(narrowed, 2)), F.lit(empty))
+    c = _col(c)
+    narrowed = c.cast("float").cast("double")
+    # format_string prints a null argument as text, so nulls are handled first.
+    return F.when(c.isNull(), F.lit(empty)).otherwise(F.format_string("%.2f", F.round(narrowed, 2)))
 
 
 def float_shortest(c, empty: str = "NA") -> Column:

@@ -31,13 +31,16 @@ def _kind(source: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Add ``_kind``, ``_fields`` and ``reason`` (null for an accepted line).
 
-    ``reason`` is 'blank' when no field remains, 'short' when fewer fields
-    remain than the kind needs, 'bad_number' for an unreadable rating or age,
-    and 'unknown_file' for a file name none of the parsers reads.
+    The file kind ('movie', 'rating' or 'user') comes from the file name after
+    the last '/', unless ``kind`` names it for all lines. ``reason`` is
+    'blank' when no field remains, 'short' when fewer fields remain than the
+    kind needs, 'bad_number' for an unreadable rating or age, and
+    'unknown_file' for a file name none of the parsers reads.
     """
+    kind_col = F.lit(kind) if kind else _kind(F.col("source"))
     fields = F.col("_fields")
     n = F.size(fields)
     kind = F.col("_kind")
@@ -54,22 +57,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(bad_number, "bad_number")
     )
     return (
-        lines.withColumn("_kind", _kind(F.col("source")))
+        lines.withColumn("_kind", kind_col)
         .withColumn("_fields", split_fields("line"))
         .withColumn("reason", reason)
     )
 
 
-def _accepted(lines: DataFrame, kind: str) -> DataFrame:
+def _accepted(lines: DataFrame, kind: str, by_name: bool) -> DataFrame:
+    if not by_name:
+        return classify_lines(lines, kind).where(F.col("reason").isNull())
     # The kind filter needs only the source column, so it runs before any line is split.
     own = lines.where(_kind(F.col("source")) == kind)
     return classify_lines(own).where(F.col("reason").isNull())
 
 
-def parse_movie_lines(lines: DataFrame) -> DataFrame:
+def parse_movie_lines(lines: DataFrame, by_name: bool = True) -> DataFrame:
     """Typed catalogue rows from movie file lines; ids stay text, a comma in a title shifts the fields."""
     f = F.col("_fields")
-    return _accepted(lines, "movie").select(
+    return _accepted(lines, "movie", by_name).select(
         "source",
         "line_no",
         field(f, 1).alias("movie_id"),
@@ -78,10 +83,10 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, by_name: bool = True) -> DataFrame:
     """Typed rating rows from shard lines with at least 3 fields and a plain decimal rating."""
     f = F.col("_fields")
-    return _accepted(lines, "rating").select(
+    return _accepted(lines, "rating", by_name).select(
         "source",
         "line_no",
         field(f, 1).alias("user_id"),
@@ -91,10 +96,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_user_lines(lines: DataFrame) -> DataFrame:
+def parse_user_lines(lines: DataFrame, by_name: bool = True) -> DataFrame:
     """Typed rater rows from user file lines with at least 4 fields and an integer age."""
     f = F.col("_fields")
-    return _accepted(lines, "user").select(
+    return _accepted(lines, "user", by_name).select(
         "source",
         "line_no",
         field(f, 1).alias("user_id"),
@@ -105,9 +110,9 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Every line no parser accepts, with its reason."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select("source", "line_no", "line", "reason")
+    return classify_lines(lines, kind).where(F.col("reason").isNotNull()).select("source", "line_no", "line", "reason")
 
 
 # ---------------------------------------------------------------------------

@@ -1,0 +1,113 @@
+"""A Parquet table updated by merges, one immutable snapshot per commit.
+
+Spark's built-in Parquet sink cannot update rows in place, so a merge writes a
+new snapshot folder and then a small commit record naming the snapshot and
+the batch that produced it. Readers take the newest committed snapshot, so a
+merge that dies half-way leaves the table as it was, and replaying a batch
+whose commit record exists is skipped. Old snapshots are kept; removing them
+is a retention decision for the table's owner.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "version BIGINT, batch STRING"
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    cond = None
+    for k in key:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+class SnapshotTable:
+    """A merge-updated table stored under ``path`` (any Hadoop-compatible folder)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.agg(F.max("version")).first()[0]
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch with this id has already been merged."""
+        commits = self._commits()
+        if commits is None:
+            return False
+        return commits.where(F.col("batch") == batch).limit(1).count() > 0
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/snapshots/{version:012d}"
+
+    def read(self) -> DataFrame | None:
+        """The newest committed snapshot, or None before the first commit."""
+        version = self.latest_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._snapshot_path(version))
+
+    def commit(self, df: DataFrame, batch: str) -> int:
+        """Write ``df`` as the next snapshot and record it under ``batch``."""
+        latest = self.latest_version()
+        version = 1 if latest is None else latest + 1
+        df.write.mode("overwrite").parquet(self._snapshot_path(version))
+        record = self.spark.createDataFrame([(version, batch)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{version:012d}")
+        return version
+
+    def merge_replace(self, updates: DataFrame, key: Sequence[str], batch: str) -> bool:
+        """Replace rows whose ``key`` matches an update (nulls match nulls) and insert the rest.
+
+        Returns False, changing nothing, when ``batch`` was merged before.
+        """
+        if self.has_batch(batch):
+            return False
+        current = self.read()
+        if current is None:
+            merged = updates
+        else:
+            kept = current.join(updates.select(*key), _null_safe_match(current, updates, key), "left_anti")
+            merged = kept.unionByName(updates)
+        self.commit(merged, batch)
+        return True
+
+    def merge_add(self, updates: DataFrame, key: Sequence[str], measures: Sequence[str], batch: str) -> bool:
+        """Add the ``measures`` of each update to the row with the same ``key``, inserting new keys.
+
+        Returns False, changing nothing, when ``batch`` was merged before.
+        """
+        if self.has_batch(batch):
+            return False
+        current = self.read()
+        if current is None:
+            merged = updates.select(*key, *measures)
+        else:
+            old = current.select(*key, *[F.col(m).alias(f"_old_{m}") for m in measures])
+            new = updates.select(*key, *[F.col(m).alias(f"_new_{m}") for m in measures])
+            joined = old.join(new, list(key), "full")
+            merged = joined.select(
+                *key,
+                *[
+                    (F.coalesce(F.col(f"_old_{m}"), F.lit(0)) + F.coalesce(F.col(f"_new_{m}"), F.lit(0))).alias(m)
+                    for m in measures
+                ],
+            )
+        self.commit(merged, batch)
+        return True
