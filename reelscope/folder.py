@@ -170,11 +170,17 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned review rows of a folder, the input of every review count."""
+    """The cleaned review rows of a folder (``words`` arrays)."""
     t = Tables(spark, folder)
     return RV.clean_reviews(t.reviews(), t.stopwords())
 
 
+def cleaned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned token stream of a folder: what the counts need, without regrouping."""
+    t = Tables(spark, folder)
+    return RV.remove_stopwords(t.reviews(), t.stopwords())
+
+
 def load_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return RV.load_stopwords(Tables(spark, folder).stopwords())
 
@@ -193,51 +199,51 @@ def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.top_words(cleaned_reviews(spark, folder))
+    return RV.top_words(cleaned_tokens(spark, folder))
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.category_counts(cleaned_reviews(spark, folder))
+    return RV.category_counts(cleaned_tokens(spark, folder))
 
 
 def aspect_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.aspect_counts(cleaned_reviews(spark, folder))
+    return RV.aspect_counts(cleaned_tokens(spark, folder))
 
 
 def most_negative_aspect(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.most_negative_aspect(cleaned_reviews(spark, folder))
+    return RV.most_negative_aspect(cleaned_tokens(spark, folder))
 
 
 def most_positive_aspect(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.most_positive_aspect(cleaned_reviews(spark, folder))
+    return RV.most_positive_aspect(cleaned_tokens(spark, folder))
 
 
 def top_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.top_words_by_category(cleaned_reviews(spark, folder))
+    return RV.top_words_by_category(cleaned_tokens(spark, folder))
 
 
 def top_positive_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.top_positive_words_by_category(cleaned_reviews(spark, folder))
+    return RV.top_positive_words_by_category(cleaned_tokens(spark, folder))
 
 
 def top_negative_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.top_negative_words_by_category(cleaned_reviews(spark, folder))
+    return RV.top_negative_words_by_category(cleaned_tokens(spark, folder))
 
 
 def top_words_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.top_words_by_aspect(cleaned_reviews(spark, folder))
+    return RV.top_words_by_aspect(cleaned_tokens(spark, folder))
 
 
 def review_count_report(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.review_count_report(cleaned_reviews(spark, folder))
+    return RV.review_count_report(cleaned_tokens(spark, folder))
 
 
 def sentiment_leader_report(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.sentiment_leader_report(cleaned_reviews(spark, folder))
+    return RV.sentiment_leader_report(cleaned_tokens(spark, folder))
 
 
 def category_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return RV.category_sentiment_counts(cleaned_reviews(spark, folder))
+    return RV.category_sentiment_counts(cleaned_tokens(spark, folder))
 
 
 def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,11 +255,11 @@ def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return WD.word_document_frequency(cleaned_reviews(spark, folder))
+    return WD.word_document_frequency(cleaned_tokens(spark, folder))
 
 
 def word_tfidf_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return WD.word_tfidf_by_category(cleaned_reviews(spark, folder))
+    return WD.word_tfidf_by_category(cleaned_tokens(spark, folder))
 
 
 def top_bigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,15 +267,15 @@ def top_bigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_sentiment_split(spark: SparkSession, folder: str) -> DataFrame:
-    return WD.word_sentiment_split(cleaned_reviews(spark, folder))
+    return WD.word_sentiment_split(cleaned_tokens(spark, folder))
 
 
 def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return WD.review_length_stats(cleaned_reviews(spark, folder))
+    return WD.review_length_stats(cleaned_tokens(spark, folder))
 
 
 def sentiment_share_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
-    return WD.sentiment_share_by_aspect(cleaned_reviews(spark, folder))
+    return WD.sentiment_share_by_aspect(cleaned_tokens(spark, folder))
 
 
 def shared_review_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,11 +335,11 @@ def approx_rating_quantiles_per_genre(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return AP.approx_top_words(cleaned_reviews(spark, folder))
+    return AP.approx_top_words(cleaned_tokens(spark, folder))
 
 
 def approx_vocabulary_size_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return AP.approx_vocabulary_size_by_category(cleaned_reviews(spark, folder))
+    return AP.approx_vocabulary_size_by_category(cleaned_tokens(spark, folder))
 
 
 # Similarity ----------------------------------------------------------------
@@ -344,7 +350,7 @@ def movie_similarity_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return SM.near_duplicate_reviews(cleaned_reviews(spark, folder))
+    return SM.near_duplicate_reviews(cleaned_tokens(spark, folder))
 
 
 # Models --------------------------------------------------------------------

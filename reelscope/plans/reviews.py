@@ -2,9 +2,15 @@
 
 ``clean_reviews`` is the shared first step: it strips punctuation, lowercases,
 tokenizes on the space character, removes stop words and regroups the
-surviving tokens per (id, aspect, category, sentiment). The counting analyses
-take its output, so a job can clean once, store the result and count many
-times.
+surviving tokens per (id, aspect, category, sentiment).
+
+The counting analyses accept cleaned reviews in either of two equivalent
+forms: the cleaned rows (``words`` arrays, as stored by the cleaning job) or
+the cleaned token stream (one row per surviving token with ``word``, as
+returned by ``remove_stopwords``). Counts of word occurrences and of label
+rows are the same in both, because regrouping neither adds nor drops a token
+and a group without tokens has no row. The token form lets a count skip the
+regrouping shuffle altogether.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import empty_as_null, review_tokens, stopword_entry
+from reelscope.operators.partitioning import spread
 from reelscope.operators.ranking import top_k, top_k_per_group
 from reelscope.plans.common import with_scalar
 
@@ -38,7 +45,7 @@ def tokenize_reviews(reviews: DataFrame) -> DataFrame:
 
     ``pos`` is the 1-based place among the row's non-empty tokens.
     """
-    usable = usable_reviews(reviews)
+    usable = spread(usable_reviews(reviews))
     return usable.select(
         "id", F.posexplode(review_tokens("review")).alias("pos", "word"), *LABELS
     ).select("id", (F.col("pos") + 1).cast("int").alias("pos"), "word", *LABELS)
@@ -78,7 +85,16 @@ def _labelled(cleaned: DataFrame, *required: str) -> DataFrame:
 
 def word_occurrences(cleaned: DataFrame, *keep: str) -> DataFrame:
     """One row per word occurrence (repeats within a row included), with the ``keep`` columns."""
-    return cleaned.select(*keep, F.explode("words").alias("word"))
+    if "words" in cleaned.columns:
+        return cleaned.select(*keep, F.explode("words").alias("word"))
+    return cleaned.select(*keep, "word")
+
+
+def label_rows(cleaned: DataFrame) -> DataFrame:
+    """One row per cleaned row: its (id, aspect, category, sentiment) and ``n_words``."""
+    if "words" in cleaned.columns:
+        return cleaned.select(*KEY, F.size("words").alias("n_words"))
+    return cleaned.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_words"))
 
 
 def top_words(cleaned: DataFrame, k: int = TOP_WORDS_K) -> DataFrame:
@@ -90,19 +106,20 @@ def top_words(cleaned: DataFrame, k: int = TOP_WORDS_K) -> DataFrame:
 
 def category_counts(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows per category, over rows with aspect and category."""
-    return _labelled(cleaned, "aspect", "category").groupBy("category").agg(F.count(F.lit(1)).alias("total"))
+    rows = label_rows(_labelled(cleaned, "aspect", "category"))
+    return rows.groupBy("category").agg(F.count(F.lit(1)).alias("total"))
 
 
 def aspect_counts(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows per aspect, over rows with aspect and category."""
-    return _labelled(cleaned, "aspect", "category").groupBy("aspect").agg(F.count(F.lit(1)).alias("total"))
+    rows = label_rows(_labelled(cleaned, "aspect", "category"))
+    return rows.groupBy("aspect").agg(F.count(F.lit(1)).alias("total"))
 
 
 def aspect_sentiment_counts(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows per (aspect, sentiment), both present."""
-    return _labelled(cleaned, "aspect", "sentiment").groupBy("aspect", "sentiment").agg(
-        F.count(F.lit(1)).alias("total")
-    )
+    rows = label_rows(_labelled(cleaned, "aspect", "sentiment"))
+    return rows.groupBy("aspect", "sentiment").agg(F.count(F.lit(1)).alias("total"))
 
 
 def leading_aspect(counts: DataFrame, sentiment: str) -> DataFrame:
@@ -144,10 +161,20 @@ def top_words_by_aspect(cleaned: DataFrame, k: int = TOP_WORDS_K) -> DataFrame:
 
 
 def review_count_report(cleaned: DataFrame) -> DataFrame:
-    """Top words, rows per category and rows per aspect as one (report, label, total) table."""
-    words = top_words(cleaned).select(F.lit("top_words").alias("report"), F.col("word").alias("label"), F.col("freq").alias("total"))
-    cats = category_counts(cleaned).select(F.lit("category").alias("report"), F.col("category").alias("label"), "total")
-    aspects = aspect_counts(cleaned).select(F.lit("aspect").alias("report"), F.col("aspect").alias("label"), "total")
+    """Top words, rows per category and rows per aspect as one (report, label, total) table.
+
+    The label rows are grouped once and shared by the two row counts.
+    """
+    words = top_words(cleaned).select(
+        F.lit("top_words").alias("report"), F.col("word").alias("label"), F.col("freq").alias("total")
+    )
+    rows = label_rows(_labelled(cleaned, "aspect", "category"))
+    cats = rows.groupBy("category").agg(F.count(F.lit(1)).alias("total")).select(
+        F.lit("category").alias("report"), F.col("category").alias("label"), "total"
+    )
+    aspects = rows.groupBy("aspect").agg(F.count(F.lit(1)).alias("total")).select(
+        F.lit("aspect").alias("report"), F.col("aspect").alias("label"), "total"
+    )
     return words.unionByName(cats).unionByName(aspects)
 
 
@@ -159,9 +186,8 @@ def sentiment_leader_report(cleaned: DataFrame) -> DataFrame:
 
 def category_sentiment_counts(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows per (category, sentiment), both present; sentiments compare exactly."""
-    return _labelled(cleaned, "category", "sentiment").groupBy("category", "sentiment").agg(
-        F.count(F.lit(1)).alias("total")
-    )
+    rows = label_rows(_labelled(cleaned, "category", "sentiment"))
+    return rows.groupBy("category", "sentiment").agg(F.count(F.lit(1)).alias("total"))
 
 
 def stopword_hits(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators.ranking import top_k, top_k_per_group
 from reelscope.plans.common import with_scalar
-from reelscope.plans.reviews import CLEANED_CTE, KEY, USABLE_CTE, usable_reviews, word_occurrences
+from reelscope.plans.reviews import CLEANED_CTE, KEY, USABLE_CTE, label_rows, usable_reviews, word_occurrences
 
 MIN_SPLIT_OCCURRENCES = 20
 
@@ -57,7 +57,10 @@ def adjacent_pairs(words) -> F.Column:
 
 
 def top_bigrams(cleaned: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent adjacent word pairs within cleaned rows; ties by first, then second."""
+    """The ``k`` most frequent adjacent word pairs within cleaned rows; ties by first, then second.
+
+    Adjacency is within a cleaned row's ordered ``words``, so this needs the row form.
+    """
     pairs = cleaned.select(F.explode(adjacent_pairs("words")).alias("p")).select("p.first", "p.second")
     counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("freq"))
     return top_k(counts, [F.desc("freq"), F.asc("first"), F.asc("second")], k)
@@ -77,8 +80,8 @@ def word_sentiment_split(cleaned: DataFrame, min_occurrences: int = MIN_SPLIT_OC
 
 def review_length_stats(cleaned: DataFrame) -> DataFrame:
     """Cleaned row length in words per (category, sentiment), nulls as ordinary values."""
-    n = F.size("words")
-    return cleaned.groupBy("category", "sentiment").agg(
+    n = F.col("n_words")
+    return label_rows(cleaned).groupBy("category", "sentiment").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(n).alias("avg_words"),
         F.max(n).cast("bigint").alias("max_words"),
@@ -88,7 +91,7 @@ def review_length_stats(cleaned: DataFrame) -> DataFrame:
 
 def sentiment_share_by_aspect(cleaned: DataFrame) -> DataFrame:
     """Per aspect: rows, exact 'positive' and 'negative' rows and their shares."""
-    rows = cleaned.where(F.col("aspect").isNotNull())
+    rows = label_rows(cleaned.where(F.col("aspect").isNotNull()))
     counts = rows.groupBy("aspect").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("n_positive"),
