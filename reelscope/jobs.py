@@ -21,43 +21,79 @@ from reelscope.sources.snapshot_table import SnapshotTable
 from reelscope.sources.tables import Tables
 
 
-def load_movies(spark: SparkSession, movie_files: Sequence[str]) -> DataFrame:
+class MalformedInput(ValueError):
+    """A strict job met a line it cannot parse."""
+
+
+def _lines(spark: SparkSession, files: Sequence[str], kind: str, strict: bool) -> DataFrame:
+    """Raw lines of ``files``; with ``strict``, fail on the first malformed (non-blank) line.
+
+    Blank lines are skipped in both modes. The strict check is one extra pass
+    that stops at the first bad line it finds.
+    """
+    lines = TF.read_lines(spark, files)
+    if strict:
+        bad = feeds.quarantine_bad_lines(lines, kind).where("reason <> 'blank'").limit(1).collect()
+        if bad:
+            row = bad[0]
+            raise MalformedInput(f"{row.reason} line in {row.source}: {row.line!r}")
+    return lines
+
+
+def load_movies(spark: SparkSession, movie_files: Sequence[str], strict: bool = False) -> DataFrame:
     """Catalogue rows from movie files: ``movie_id`` (text), ``title``, ``genres``."""
-    return feeds.parse_movie_lines(TF.read_lines(spark, movie_files), by_name=False).select("movie_id", "title", "genres")
+    lines = _lines(spark, movie_files, "movie", strict)
+    return feeds.parse_movie_lines(lines, by_name=False).select("movie_id", "title", "genres")
 
 
-def load_ratings(spark: SparkSession, rating_files: Sequence[str]) -> DataFrame:
+def load_ratings(spark: SparkSession, rating_files: Sequence[str], strict: bool = False) -> DataFrame:
     """Rating rows of all shards, repeats kept (one read of several files is a union of the shards)."""
-    parsed = feeds.parse_rating_lines(TF.read_lines(spark, rating_files), by_name=False)
+    parsed = feeds.parse_rating_lines(_lines(spark, rating_files, "rating", strict), by_name=False)
     return parsed.select("user_id", "movie_id", "rating", "ts")
 
 
-def load_users(spark: SparkSession, user_files: Sequence[str]) -> DataFrame:
-    parsed = feeds.parse_user_lines(TF.read_lines(spark, user_files), by_name=False)
+def load_users(spark: SparkSession, user_files: Sequence[str], strict: bool = False) -> DataFrame:
+    parsed = feeds.parse_user_lines(_lines(spark, user_files, "user", strict), by_name=False)
     return parsed.select("user_id", "gender", "age", "occupation", "zip")
 
 
-def movie_report_job(spark: SparkSession, movie_file: str, rating_files: Sequence[str], out: str) -> None:
+def movie_report_job(
+    spark: SparkSession, movie_file: str, rating_files: Sequence[str], out: str, strict: bool = False
+) -> None:
     """Per-movie mean and count lines, then the best-movie line."""
-    lines = reports.movie_report_text(load_ratings(spark, rating_files), load_movies(spark, [movie_file]))
+    lines = reports.movie_report_text(
+        load_ratings(spark, rating_files, strict), load_movies(spark, [movie_file], strict)
+    )
     TF.write_report(lines, out, order=["line_no"])
 
 
-def genre_report_job(spark: SparkSession, movie_file: str, rating_files: Sequence[str], out: str) -> None:
-    lines = reports.genre_report_text(load_ratings(spark, rating_files), load_movies(spark, [movie_file]))
+def genre_report_job(
+    spark: SparkSession, movie_file: str, rating_files: Sequence[str], out: str, strict: bool = False
+) -> None:
+    lines = reports.genre_report_text(
+        load_ratings(spark, rating_files, strict), load_movies(spark, [movie_file], strict)
+    )
     TF.write_report(lines, out)
 
 
-def gender_report_job(spark: SparkSession, user_file: str, rating_files: Sequence[str], movie_file: str, out: str) -> None:
+def gender_report_job(
+    spark: SparkSession, user_file: str, rating_files: Sequence[str], movie_file: str, out: str, strict: bool = False
+) -> None:
     lines = reports.gender_report_text(
-        load_ratings(spark, rating_files), load_users(spark, [user_file]), load_movies(spark, [movie_file])
+        load_ratings(spark, rating_files, strict),
+        load_users(spark, [user_file], strict),
+        load_movies(spark, [movie_file], strict),
     )
     TF.write_report(lines, out, order=["line_no"])
 
 
-def age_band_report_job(spark: SparkSession, user_file: str, rating_files: Sequence[str], movie_file: str, out: str) -> None:
+def age_band_report_job(
+    spark: SparkSession, user_file: str, rating_files: Sequence[str], movie_file: str, out: str, strict: bool = False
+) -> None:
     lines = reports.age_band_report_text(
-        load_ratings(spark, rating_files), load_users(spark, [user_file]), load_movies(spark, [movie_file])
+        load_ratings(spark, rating_files, strict),
+        load_users(spark, [user_file], strict),
+        load_movies(spark, [movie_file], strict),
     )
     TF.write_report(lines, out, order=["line_no"])
 
@@ -161,16 +197,19 @@ def upsert_movie_stats_job(spark: SparkSession, ratings_path: str, table_path: s
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="reelscope.jobs", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
+    strict_help = "fail on the first malformed line instead of skipping it"
     for name in ("movie-report", "genre-report"):
         s = sub.add_parser(name)
         s.add_argument("movies")
         s.add_argument("ratings", nargs="+", help="rating shard files")
         s.add_argument("out")
+        s.add_argument("--strict", action="store_true", help=strict_help)
     for name in ("gender-report", "age-band-report"):
         s = sub.add_parser(name)
         s.add_argument("users")
         s.add_argument("ratings", nargs="+", help="rating shard files, then the movie file")
         s.add_argument("out")
+        s.add_argument("--strict", action="store_true", help=strict_help)
     s = sub.add_parser("ingest-feeds")
     s.add_argument("folder")
     s.add_argument("out")
@@ -197,13 +236,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"reelscope-{args.job}").getOrCreate()
     if args.job == "movie-report":
-        movie_report_job(spark, args.movies, args.ratings, args.out)
+        movie_report_job(spark, args.movies, args.ratings, args.out, args.strict)
     elif args.job == "genre-report":
-        genre_report_job(spark, args.movies, args.ratings, args.out)
+        genre_report_job(spark, args.movies, args.ratings, args.out, args.strict)
     elif args.job in ("gender-report", "age-band-report"):
         *shards, movies = args.ratings
         job = gender_report_job if args.job == "gender-report" else age_band_report_job
-        job(spark, args.users, shards, movies, args.out)
+        job(spark, args.users, shards, movies, args.out, args.strict)
     elif args.job == "ingest-feeds":
         ingest_feeds_job(spark, args.folder, args.out)
     elif args.job == "validate-ratings":

@@ -68,6 +68,14 @@ def test_movie_report_job_lines(spark, rating_files):
         jobs.movie_report_job(spark, movies, shards, out)
 
 
+def test_strict_jobs_fail_on_malformed_lines(spark, rating_files):
+    d, movies, _, shards = rating_files
+    with pytest.raises(jobs.MalformedInput, match="bad_number"):
+        jobs.movie_report_job(spark, movies, shards[1:], f"{d}/strict", strict=True)
+    with pytest.raises(jobs.MalformedInput, match="short"):
+        jobs.movie_report_job(spark, movies, shards[:1], f"{d}/strict", strict=True)
+
+
 def test_genre_gender_and_age_jobs(spark, rating_files):
     d, movies, users, shards = rating_files
     jobs.genre_report_job(spark, movies, shards, f"{d}/genre")
