@@ -15,6 +15,7 @@ from reelscope.functions.bands import AGE_BAND_LABELS, age_band, band_index
 from reelscope.functions.text import release_year
 from reelscope.operators.aggregates import mean_by_segment, mean_of, merge_means, rated, sum_count
 from reelscope.operators.dedupe import dedupe_movies
+from reelscope.operators.partitioning import spread
 from reelscope.operators.ranking import top_k, top_k_per_group
 from reelscope.plans.common import movie_genres, titled_movies, users_with, with_scalar
 
@@ -255,9 +256,13 @@ def movie_rating_median(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's latest rating of each movie (largest ts, then largest rating), with the row count."""
+    """Each user's latest rating of each movie (largest ts, then largest rating), with the row count.
+
+    The max over a (ts, rating) struct is a sort-based aggregate, so rows
+    arriving in few splits are spread over the cores first.
+    """
     best = F.max(F.struct("ts", "rating")).alias("_latest")
-    return rated(ratings).groupBy("user_id", "movie_id").agg(best, F.count(F.lit(1)).alias("n_ratings")).select(
+    return rated(spread(ratings)).groupBy("user_id", "movie_id").agg(best, F.count(F.lit(1)).alias("n_ratings")).select(
         "user_id", "movie_id", F.col("_latest.rating").alias("rating"), F.col("_latest.ts").alias("ts"), "n_ratings"
     )
 
