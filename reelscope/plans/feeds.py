@@ -131,7 +131,7 @@ FIELDS_CTE = r"""classified AS (
                 ELSE list_transform(string_split(body, ','),
                                     lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) END AS fields
     FROM (SELECT *, regexp_replace(line, '[\x00-\x20,]+$', '') AS body FROM feed_lines))),
-judged AS (
+with_reason AS (
   SELECT *, CASE
       WHEN kind IS NULL THEN 'unknown_file'
       WHEN n = 0 THEN 'blank'
@@ -144,17 +144,17 @@ judged AS (
 
 PARSE_MOVIE_LINES_SQL = f"""WITH {FIELDS_CTE}
 SELECT source, line_no, fields[1] AS movie_id, fields[2] AS title, nullif(fields[3], '') AS genres
-FROM judged WHERE kind = 'movie' AND reason IS NULL"""
+FROM with_reason WHERE kind = 'movie' AND reason IS NULL"""
 
 PARSE_RATING_LINES_SQL = f"""WITH {FIELDS_CTE}
 SELECT source, line_no, fields[1] AS user_id, fields[2] AS movie_id, CAST(fields[3] AS DOUBLE) AS rating,
        CASE WHEN regexp_full_match(fields[4], '[+-]?[0-9]+') THEN TRY_CAST(fields[4] AS BIGINT) END AS ts
-FROM judged WHERE kind = 'rating' AND reason IS NULL"""
+FROM with_reason WHERE kind = 'rating' AND reason IS NULL"""
 
 PARSE_USER_LINES_SQL = f"""WITH {FIELDS_CTE}
 SELECT source, line_no, fields[1] AS user_id, fields[2] AS gender, CAST(fields[3] AS INTEGER) AS age,
        fields[4] AS occupation, nullif(fields[5], '') AS zip
-FROM judged WHERE kind = 'user' AND reason IS NULL"""
+FROM with_reason WHERE kind = 'user' AND reason IS NULL"""
 
 QUARANTINE_BAD_LINES_SQL = f"""WITH {FIELDS_CTE}
-SELECT source, line_no, line, reason FROM judged WHERE reason IS NOT NULL"""
+SELECT source, line_no, line, reason FROM with_reason WHERE reason IS NOT NULL"""

@@ -28,7 +28,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> C
 
 
 class SnapshotTable:
-    """A merge-updated table stored under ``path`` (any Hadoop-compatible folder)."""
+    """A merge-updated table stored under ``path`` (any folder Spark can write to)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
