@@ -93,6 +93,11 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.monthly_rating_trend(Tables(spark, folder).ratings())
 
 
+def genre_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.genre_monthly_trend(t.ratings(), t.movies())
+
+
 def release_year_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return R.release_year_rating_stats(t.ratings(), t.movies())

@@ -231,6 +231,23 @@ def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_monthly_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings and mean rating per (genre, UTC calendar month of ts).
+
+    A rating counts once for each genre piece of its movie, as in the genre
+    report. Ratings are summed per (movie, month) before the genre fan-out,
+    so the explode multiplies aggregated rows, not ratings.
+    """
+    month = F.date_format(utc_day("ts"), "yyyy-MM").alias("month")
+    per_movie = sum_count(rated(ratings).select("movie_id", month, "rating"), ["movie_id", "month"])
+    fanned = per_movie.join(movie_genres(movies), "movie_id").select(
+        F.explode("pieces").alias("genre"), "month", "s", "n"
+    )
+    return fanned.groupBy("genre", "month").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), mean_of(F.sum("s"), F.sum("n")).alias("avg_rating")
+    )
+
+
 def release_year_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating volume and mean per release year, read from a trailing ``(dddd)`` in the title."""
     per_movie = sum_count(rated(ratings), ["movie_id"])
@@ -439,6 +456,13 @@ SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month, count(*) AS n_r
 FROM rated GROUP BY 1
 """
 
+GENRE_MONTHLY_TREND_SQL = f"""
+WITH {KEPT_MOVIES_CTE}, {MOVIE_GENRE_CTE}, {RATED_CTE}
+SELECT g.genre, strftime(make_timestamp(r.ts * 1000000), '%Y-%m') AS month, count(*) AS n_ratings,
+       sum(r.rating) / count(*) AS avg_rating
+FROM rated r JOIN movie_genre g ON r.movie_id = g.movie_id GROUP BY 1, 2
+"""
+
 RELEASE_YEAR_RATING_STATS_SQL = rf"""
 WITH {KEPT_MOVIES_CTE}, {RATED_CTE},
 years AS (

@@ -26,6 +26,7 @@ CASES = {
     "rating_histogram": R.RATING_HISTOGRAM_SQL,
     "movie_rating_histogram": R.MOVIE_RATING_HISTOGRAM_SQL,
     "monthly_rating_trend": R.MONTHLY_RATING_TREND_SQL,
+    "genre_monthly_trend": R.GENRE_MONTHLY_TREND_SQL,
     "release_year_rating_stats": R.RELEASE_YEAR_RATING_STATS_SQL,
     "movie_rating_median": R.MOVIE_RATING_MEDIAN_SQL,
     "latest_ratings": R.LATEST_RATINGS_SQL,

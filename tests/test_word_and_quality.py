@@ -56,3 +56,19 @@ def test_late_arrivals_match_a_single_pass_running_max(spark, which):
     actual = late.drop("arrival_file").toPandas()
     assert len(expected) > 0
     assert_same_rows(actual, expected)
+
+
+def test_late_arrival_report_summarises_the_late_rows(spark):
+    path = table_folder("odd")
+    late = folder.late_arrivals(spark, path).toPandas()
+    report = {r.shard: r for r in folder.late_arrival_report(spark, path).collect()}
+    assert set(report) == set(late.shard)
+    for shard, rows in late.groupby("shard"):
+        r = report[shard]
+        assert r.n_late == len(rows)
+        assert r.max_lateness_seconds == rows.lateness_seconds.max()
+        assert abs(r.avg_lateness_seconds - rows.lateness_seconds.mean()) < 1e-6
+        ordered = sorted(rows.lateness_seconds)
+        assert ordered[0] <= r.median_lateness_seconds <= ordered[-1]
+        below = sum(1 for v in ordered if v <= r.median_lateness_seconds)
+        assert abs(below - len(ordered) / 2) <= 0.01 * len(ordered) + 1
