@@ -1,9 +1,12 @@
-"""Approximate and sketch-based aggregates.
-
-Each of these runs in one pass with bounded memory per task: HyperLogLog++
-sketches for distinct counts (merged across partial aggregates), and value
-histograms for quantiles, whose size is bounded by the distinct rating values
-rather than by the number of ratings.
+"""Approximate and sketch-based aggregates, and the exact plans that beat them.
+
+A sketch is only cheaper than an exact count when the groups are few and
+large. A HyperLogLog++ buffer at 1% error is about 13 KB per group per task,
+so it suits distinct words per review category (a handful of groups) but not
+distinct raters per movie: a task reading tens of thousands of movies would
+hold hundreds of megabytes of buffers, more than shuffling its distinct
+(movie, rater) pairs. Quantiles come from value histograms, bounded by the
+distinct rating values rather than by the number of ratings.
 """
 
 from __future__ import annotations
@@ -23,11 +26,15 @@ DISTINCT_RSD = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct raters per movie; the sketches merge map-side, so the hot movie is cheap."""
-    return rated(ratings).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters")
-    )
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Distinct raters per movie, counted exactly in two partially aggregated steps.
+
+    (movie, rater) pairs are deduplicated first, hashed on both columns so the
+    hot movie spreads over all tasks, then counted per movie, where partial
+    counts fold the hot movie before its shuffle.
+    """
+    pairs = rated(ratings).select("movie_id", "user_id").distinct()
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("n_raters"))
 
 
 def approx_rating_quantiles_per_genre(
