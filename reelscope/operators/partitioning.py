@@ -15,6 +15,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already arrive in enough splits, as on a cluster reading many files, are
     left as they are. The default target is the session's default
     parallelism.
+
+    Meant for DataFrames read from files, where finding the partition count
+    only plans the scan; on a DataFrame with shuffles upstream, Spark would
+    run those shuffles to answer.
     """
     if df.isStreaming:
         return df
