@@ -7,11 +7,14 @@ import os
 import tempfile
 
 import pytest
+from reelscope import folder as queries
 from reelscope import jobs
 from reelscope.functions.numbers import float_shortest, float_two_decimals
 from reelscope.plans import reviews as RV
 from reelscope.sources import text_files as TF
+from reelscope.sources.tables import Tables
 from tests.compare import assert_same_rows
+from tests.conftest import table_folder
 
 
 def write(path: str, text: str) -> str:
@@ -178,3 +181,20 @@ def test_upsert_batches_commute_and_replays_are_skipped(spark):
         assert not jobs.merge_rating_batch(spark, b1, table, "b1")
         results.append(sorted(tuple(r) for r in jobs.movie_totals(spark, table).collect()))
     assert results[0] == results[1] == [(10, 2, 9.0, 4.5), (11, 1, 2.0, 2.0)]
+
+
+def test_ingest_and_validate_jobs_account_for_every_row(spark):
+    path = table_folder("odd")
+    out = tempfile.mkdtemp()
+    jobs.ingest_feeds_job(spark, path, f"{out}/feeds")
+    parsed = sum(spark.read.parquet(f"{out}/feeds/{t}").count() for t in ("movies", "ratings", "users"))
+    quarantined = spark.read.parquet(f"{out}/feeds/quarantine").count()
+    assert parsed + quarantined == Tables(spark, path).feed_lines().count()
+    assert_same_rows(
+        spark.read.parquet(f"{out}/feeds/quarantine").toPandas(), queries.quarantine_bad_lines(spark, path).toPandas()
+    )
+    jobs.validate_ratings_job(spark, path, f"{out}/checked")
+    valid = spark.read.parquet(f"{out}/checked/valid")
+    flagged = spark.read.parquet(f"{out}/checked/quarantine")
+    assert valid.count() + flagged.count() == Tables(spark, path).ratings().count()
+    assert flagged.where("valid").count() == 0 and flagged.count() > 0
