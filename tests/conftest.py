@@ -27,15 +27,18 @@ def table_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="reelscope-tests-")
     session = build_session(
         master="local[4]",
         app_name="reelscope-tests",
         shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-               "spark.driver.memory": "4g"},
+        extra={"spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Only when the installation names no shared folder: a private one for this test run.
+        folder = os.path.join(tempfile.mkdtemp(prefix="reelscope-tests-"), "checkpoints")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
