@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.bands import AGE_BAND_LABELS, age_band, band_index
+from reelscope.functions.bands import age_band, band_index
 from reelscope.functions.text import release_year
 from reelscope.operators.aggregates import mean_by_segment, mean_of, merge_means, rated, sum_count
 from reelscope.operators.dedupe import dedupe_movies
