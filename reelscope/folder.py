@@ -324,7 +324,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return QA.late_arrival_report(late_arrivals(spark, folder))
+    return QA.late_arrival_report(read_in_arrival_order(spark, folder, "ratings"))
 
 
 # Approximate aggregates ----------------------------------------------------

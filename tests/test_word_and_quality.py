@@ -11,7 +11,7 @@ from reelscope import folder
 from reelscope.plans import catalog as CT
 from reelscope.plans import quality as QA
 from reelscope.plans import words as WD
-from reelscope.sources.tables import read_in_arrival_order
+from reelscope.sources.tables import Tables, read_in_arrival_order
 from tests.compare import assert_same_rows
 from tests.conftest import table_folder
 
@@ -62,10 +62,12 @@ def test_late_arrival_report_summarises_the_late_rows(spark):
     path = table_folder("odd")
     late = folder.late_arrivals(spark, path).toPandas()
     report = {r.shard: r for r in folder.late_arrival_report(spark, path).collect()}
-    assert set(report) == set(late.shard)
+    assert set(late.shard) <= set(report)
+    totals = Tables(spark, path).ratings().groupBy("shard").count().collect()
+    assert {r.shard: r["count"] for r in totals} == {s: r.n_rows for s, r in report.items()}
     for shard, rows in late.groupby("shard"):
         r = report[shard]
-        assert r.n_late == len(rows)
+        assert r.n_late == len(rows) and abs(r.late_share - len(rows) / r.n_rows) < 1e-12
         assert r.max_lateness_seconds == rows.lateness_seconds.max()
         assert abs(r.avg_lateness_seconds - rows.lateness_seconds.mean()) < 1e-6
         ordered = sorted(rows.lateness_seconds)
