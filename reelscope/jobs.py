@@ -19,6 +19,8 @@ from reelscope.plans import feeds, quality, reports, reviews
 from reelscope.sources import text_files as TF
 from reelscope.sources.snapshot_table import SnapshotTable
 from reelscope.sources.tables import Tables
+from reelscope.streaming import ratings as stream_ratings
+from reelscope.streaming import reviews as stream_reviews
 
 
 class MalformedInput(ValueError):
@@ -225,6 +227,19 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("out")
         if name == "top-words-by-category":
             s.add_argument("--sentiment", default=None)
+    for name in ("stream-movie-stats", "stream-daily-counts"):
+        s = sub.add_parser(name, help="running rating totals from Parquet files arriving in a folder")
+        s.add_argument("source", help="folder or glob the rating files land in")
+        s.add_argument("checkpoint")
+        s.add_argument("out")
+        s.add_argument("--every", default=None, help="keep running, triggering at this interval (e.g. '1 minute')")
+    for name in ("stream-clean-reviews", "stream-word-counts", "stream-sentiment-counts"):
+        s = sub.add_parser(name, help="running review results from Parquet files arriving in a folder")
+        s.add_argument("source", help="folder or glob the review files land in")
+        s.add_argument("stopwords", help="stop-word file")
+        s.add_argument("checkpoint")
+        s.add_argument("out")
+        s.add_argument("--every", default=None, help="keep running, triggering at this interval (e.g. '1 minute')")
     s = sub.add_parser("upsert-movie-stats")
     s.add_argument("ratings")
     s.add_argument("table")
@@ -258,6 +273,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         top_words_by_category_job(spark, args.cleaned, args.out, args.sentiment)
     elif args.job == "upsert-movie-stats":
         upsert_movie_stats_job(spark, args.ratings, args.table, args.batch_id)
+    elif args.job.startswith("stream-"):
+        query = _start_stream(spark, args)
+        if query is not None:
+            query.awaitTermination()
+
+
+def _start_stream(spark: SparkSession, args: argparse.Namespace):
+    if args.job == "stream-movie-stats":
+        return stream_ratings.run_movie_stats(spark, args.source, args.checkpoint, args.out, every=args.every)
+    if args.job == "stream-daily-counts":
+        return stream_ratings.run_daily_rating_counts(spark, args.source, args.checkpoint, args.out, every=args.every)
+    stop = TF.read_stopword_file(spark, args.stopwords)
+    run = {
+        "stream-clean-reviews": stream_reviews.run_clean_reviews,
+        "stream-word-counts": stream_reviews.run_word_counts,
+        "stream-sentiment-counts": stream_reviews.run_sentiment_counts,
+    }[args.job]
+    return run(spark, args.source, stop, args.checkpoint, args.out, every=args.every)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from reelscope.operators.aggregates import mean_of
@@ -33,10 +34,14 @@ def movie_totals(stream: DataFrame) -> DataFrame:
 
 
 def run_movie_stats(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
-) -> None:
-    """Fold every rating file available now into the per-movie totals table, then stop."""
-    run_upserts(movie_totals(rating_stream(spark, source, max_files_per_trigger)), ["movie_id"], checkpoint, output)
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None, every: str | None = None,
+) -> StreamingQuery | None:
+    """Fold rating files into the per-movie totals table.
+
+    Processes every file available now and stops, or with ``every`` keeps
+    running on that interval and returns the running query.
+    """
+    return run_upserts(movie_totals(rating_stream(spark, source, max_files_per_trigger)), ["movie_id"], checkpoint, output, every)
 
 
 def movie_stats(spark: SparkSession, output: str) -> DataFrame:
@@ -57,9 +62,9 @@ def day_totals(stream: DataFrame) -> DataFrame:
 
 
 def run_daily_rating_counts(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
-) -> None:
-    run_upserts(day_totals(rating_stream(spark, source, max_files_per_trigger)), ["day"], checkpoint, output)
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None, every: str | None = None,
+) -> StreamingQuery | None:
+    return run_upserts(day_totals(rating_stream(spark, source, max_files_per_trigger)), ["day"], checkpoint, output, every)
 
 
 def daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:

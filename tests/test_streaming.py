@@ -107,3 +107,21 @@ def test_replayed_batch_is_skipped(spark):
     assert table.merge_add(batch, ["movie_id"], ["n", "s"], "b2")
     rows = sorted(tuple(r) for r in table.read().collect())
     assert rows == [(1, 4, 14.0), (2, 2, 8.0)]
+
+
+def test_a_continuous_query_keeps_the_table_current(spark):
+    t = Tables(spark, table_folder("sf0.001"))
+    tmp = tempfile.mkdtemp()
+    source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
+    split_into_files(t.ratings(), source, [0, 1])
+    query = SR.run_movie_stats(spark, os.path.join(source, "*"), checkpoint, output, every="1 second")
+    try:
+        query.processAllAvailable()
+        split_into_files(t.ratings(), source, [2, 3, 4, 5])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = R.movie_rating_report(t.ratings(), t.movies()).where("n_ratings > 0").select(
+        "movie_id", "n_ratings", "avg_rating"
+    )
+    assert_same_rows(SR.movie_stats(spark, output).toPandas(), expected.toPandas())
