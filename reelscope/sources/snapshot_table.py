@@ -6,6 +6,9 @@ the batch that produced it. Readers take the newest committed snapshot, so a
 merge that dies half-way leaves the table as it was, and replaying a batch
 whose commit record exists is skipped. Old snapshots are kept; removing them
 is a retention decision for the table's owner.
+
+Each table expects one writer at a time (one streaming query, or one batch
+job): two concurrent merges would both pick the same next version.
 """
 
 from __future__ import annotations
