@@ -13,6 +13,7 @@ from reelscope.functions.numbers import float_shortest, float_two_decimals
 from reelscope.plans import reviews as RV
 from reelscope.sources import text_files as TF
 from reelscope.sources.tables import Tables
+from reelscope.streaming import reviews as stream_reviews
 from tests.compare import assert_same_rows
 from tests.conftest import table_folder
 
@@ -198,3 +199,16 @@ def test_ingest_and_validate_jobs_account_for_every_row(spark):
     flagged = spark.read.parquet(f"{out}/checked/quarantine")
     assert valid.count() + flagged.count() == Tables(spark, path).ratings().count()
     assert flagged.where("valid").count() == 0 and flagged.count() > 0
+
+
+def test_streaming_job_from_the_command_line(spark):
+    d = tempfile.mkdtemp()
+    reviews = TF.read_review_csv(spark, write(f"{d}/r.csv", REVIEW_CSV))
+    reviews.write.parquet(f"{d}/landing/part-1")
+    stop = write(f"{d}/stop.txt", "the\nis\n")
+    jobs.main(["stream-word-counts", f"{d}/landing/*", stop, f"{d}/checkpoint", f"{d}/words"])
+    got = sorted(tuple(r) for r in stream_reviews.read_word_counts(spark, f"{d}/words").collect())
+    assert got == sorted(
+        [("phòng", 1), ("sạch", 1), ("view", 1), ("great", 3), ("staff", 1), ("noisy", 2), ("room", 1),
+         ("wi", 1), ("fi", 1), ("isn't", 1)]
+    )
