@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from reelscope.functions.numbers import parse_decimal, parse_integer
 from reelscope.functions.text import genre_pieces, release_year, review_tokens, split_fields, stopword_entry
+from reelscope.plans.reviews import clean_reviews
 
 # Letters whose lowercase is the same in Java and Python, plus the separators and symbols the rules care about.
 ALPHABET = (
@@ -99,3 +100,41 @@ def test_number_parsing(spark, values):
     got = run(spark, values, [parse_decimal, lambda c: parse_integer(c, "int")])
     assert [g[0] for g in got] == [py_decimal(x) for x in values]
     assert [g[1] for g in got] == [py_integer(x) for x in values]
+
+
+LABEL = st.sampled_from([None, "", "A", "B"])
+REVIEW_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from([None, "id", "1", "2", "01"]),
+        st.one_of(st.none(), st.text(alphabet="ab AB,.x\t", max_size=20)),
+        LABEL,
+        LABEL,
+        LABEL,
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+def py_clean(rows, stop):
+    groups = {}
+    for rid, review, *labels in rows:
+        if rid is None or review is None or rid == "id":
+            continue
+        key = (rid, *[None if lab == "" else lab for lab in labels])
+        for pos, tok in enumerate(py_tokens(review), start=1):
+            if tok not in stop:
+                groups.setdefault(key, []).append((pos, tok))
+    return sorted((k[0], tuple(w for _, w in sorted(v)), *k[1:]) for k, v in groups.items())
+
+
+@SETTINGS
+@given(REVIEW_ROWS)
+def test_clean_reviews_against_plain_python(spark, rows):
+    schema = "id STRING, review STRING, aspect STRING, category STRING, sentiment STRING"
+    reviews = spark.createDataFrame(rows, schema)
+    stopwords = spark.createDataFrame([("x",), ("b",), ("B\tnote",)], "stopword STRING")
+    got = sorted(
+        (r.id, tuple(r.words), r.aspect, r.category, r.sentiment) for r in clean_reviews(reviews, stopwords).collect()
+    )
+    assert got == py_clean(rows, {"x", "b", "B"})
