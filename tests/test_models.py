@@ -88,6 +88,13 @@ def test_taste_clusters_cover_active_raters(spark):
     assert got.cluster.between(0, 7).all()
     assert (got.n_ratings >= 5).all()
     assert got.cluster.nunique() > 1
+    profile = folder.user_genre_profile(spark, path).toPandas()
+    ratings = pd.read_parquet(os.path.join(path, "ratings.parquet"))
+    means = ratings[ratings.rating.notna()].groupby("user_id").rating.mean()
+    profile["dev"] = profile.avg_rating - profile.user_id.map(means)
+    best = profile.sort_values(["user_id", "dev", "genre"], ascending=[True, False, True]).groupby("user_id").head(1)
+    expected = dict(zip(best.user_id, best.genre))
+    assert all(expected[u] == g for u, g in zip(got.user_id, got.favourite_genre))
 
 
 def test_review_topics_are_mixtures(spark):
