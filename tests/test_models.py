@@ -79,6 +79,8 @@ def test_als_recommendations_shape(spark):
         assert list(g.sort_values("rank")["rank"]) == list(range(1, len(g) + 1)) and len(g) <= 10
         ordered = g.sort_values("rank").score.to_numpy()
         assert (np.diff(ordered) <= 1e-9).all()
+    rated_pairs = set(zip(ratings[ratings.rating.notna()].user_id, ratings[ratings.rating.notna()].movie_id))
+    assert all(((u, m) in rated_pairs) == flag for u, m, flag in zip(recs.user_id, recs.movie_id, recs.already_rated))
 
 
 def test_taste_clusters_cover_active_raters(spark):
