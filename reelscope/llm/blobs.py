@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-ZSTD = pa.Codec("zstd", compression_level=1)
+ZSTD = pa.Codec("zstd", compression_level=3)
 HEADER = 8
 
 

@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -49,14 +50,22 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """The ids and texts of consecutive documents, about BLOCK_CHARS characters at a time."""
+    """The ids and texts of consecutive documents, about BLOCK_CHARS bytes at a time."""
     for batch in batches:
-        texts, start, size = batch.column(1).to_pylist(), 0, 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= BLOCK_CHARS or i == len(texts) - 1:
-                yield batch.column(0).slice(start, i + 1 - start), texts[start : i + 1]
-                start, size = i + 1, 0
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype="i8")
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_CHARS, "right")))
+            yield batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start).to_pylist()
+            start = stop
+
+
+def by_shard(words: list[str], shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the words by shard, and where each shard begins and ends in it."""
+    shard = (pd.util.hash_array(np.array(words, object)) % shards).astype("i8") if words else np.empty(0, "i8")
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,31 +82,26 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         for n, (ids, texts) in enumerate(blocks_of(batches)):
             found = [WORD.findall(text) for text in texts]
             used = pa.array([word for words in found for word in words], pa.string()).dictionary_encode()
-            words = used.dictionary.to_numpy(zero_copy_only=False)
-            shard = (pd.util.hash_array(words) % shards).astype("i8") if len(words) else np.empty(0, "i8")
-            order = np.argsort(shard, kind="stable")
-            place = np.empty(len(order), "i8")
-            place[order] = np.arange(len(order))
-            ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            packed = [
-                {"shard": s, "sizes": sizes, "joined": joined}
-                for s, a, b in zip(range(shards), ends, ends[1:], strict=False)
-                if b > a
-                for sizes, joined in [pack_words(words[order[a:b]].tolist())]
-            ]
+            sizes, joined = pack_words(used.dictionary.to_pylist())
             row = {
                 "block": [(TaskContext.get().partitionId() << 32) + n],
                 "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
                 "counts": [pack_ints(np.fromiter(map(len, found), "u4", len(found)))],
-                "places": [pack_ints(place[used.indices.to_numpy()])],
-                "words": pa.array([packed], pa.list_(pa.struct({"shard": pa.int64(), "sizes": pa.binary(), "joined": pa.binary()}))),
+                "places": [pack_ints(used.indices.to_numpy())],
+                "sizes": [sizes],
+                "joined": [joined],
             }
             yield pa.RecordBatch.from_pydict(row)
 
-    def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                yield pa.RecordBatch.from_pylist([{"block": block, **w} for w in words], pa.schema({"block": pa.int64(), "shard": pa.int64(), "sizes": pa.binary(), "joined": pa.binary()}))
+            for row in batch.select(["block", "sizes", "joined"]).to_pylist():
+                words = unpack_words(row["sizes"], row["joined"])
+                order, ends = by_shard(words, shards)
+                for shard, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist(), strict=False)):
+                    if b > a:
+                        sizes, joined = pack_words([words[i] for i in order[a:b].tolist()])
+                        yield pa.RecordBatch.from_pydict({"block": [row["block"]], "shard": [shard], "sizes": [sizes], "joined": [joined]})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
@@ -120,9 +124,11 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     def reassemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
         rows = sorted(encoded.to_pylist(), key=lambda row: row["shard"])
-        lengths = np.concatenate([np.empty(0, "u4"), *(unpack_ints(row["lengths"]) for row in rows)]).astype("i8")
+        order, _ = by_shard(unpack_words(block["sizes"][0].as_py(), block["joined"][0].as_py()), shards)
+        sizes = np.concatenate([np.empty(0, "u4"), *(unpack_ints(row["lengths"]) for row in rows)]).astype("i8")
         tokens = np.concatenate([np.empty(0, "u4"), *(unpack_ints(row["tokens"]) for row in rows)]).astype("i4")
-        starts = np.cumsum(lengths) - lengths
+        lengths, starts = np.empty_like(sizes), np.empty_like(sizes)
+        lengths[order], starts[order] = sizes, np.cumsum(sizes) - sizes
         places = unpack_ints(block["places"][0].as_py())
         ends = np.concatenate([[0], np.cumsum(lengths[places])])
         docs_end = np.concatenate([[0], np.cumsum(unpack_ints(block["counts"][0].as_py()), dtype="i8")])
@@ -133,34 +139,37 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     blocks = rows.mapInArrow(
         list_words,
-        f"block bigint, ids array<{id_type}>, counts binary, places binary, words array<struct<shard: bigint, sizes: binary, joined: binary>>",
+        f"block bigint, ids array<{id_type}>, counts binary, places binary, sizes binary, joined binary",
     ).repartition("block")
     encoded = (
-        blocks.mapInArrow(explode_words, "block bigint, shard bigint, sizes binary, joined binary")
+        blocks.mapInArrow(deal_words, "block bigint, shard bigint, sizes binary, joined binary")
         .repartition("shard")
         .mapInArrow(encode_words, "block bigint, shard bigint, lengths binary, tokens binary")
     )
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, f"`{id_col}` {id_type}, token_ids array<int>")
 
 
-def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataFrame:
-    """All columns plus ``decoded``, the bytes that the ids stand for.
+class TokenBytes:
+    """The token-byte table, joined to ids within a task: it has one row for each id of the vocabulary."""
 
-    The token-byte table has one row for each id of the vocabulary, so it is
-    joined within the tasks. Null ids decode to null, an empty list to no bytes.
-    """
+    def __init__(self, ranks: bytes):
+        by_rank = sorted(rank_table(ranks).items(), key=lambda item: item[1])
+        self.sizes = np.array([len(token) for token, _ in by_rank], "i8")
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.table = np.frombuffer(b"".join(token for token, _ in by_rank), "u1")
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.table[spans(self.starts[ids], self.sizes[ids])].tobytes()
+
+
+def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataFrame:
+    """All columns plus ``decoded``, the bytes that the ids stand for. Null ids decode to null, an empty list to no bytes."""
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema]
 
     def join_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = sorted(rank_table(ranks).items(), key=lambda item: item[1])
-        sizes = np.array([len(token) for token, _ in by_rank], "i8")
-        starts = np.cumsum(sizes) - sizes
-        table = np.frombuffer(b"".join(token for token, _ in by_rank), "u1")
+        table = TokenBytes(ranks)
         for batch in batches:
-            decoded = [
-                None if ids is None else table[spans(starts[ids], sizes[ids])].tobytes()
-                for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column(ids_col))
-            ]
+            decoded = [table.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(join_table, ", ".join([*columns, "decoded binary"]))

@@ -16,7 +16,7 @@ NEIGHBOURS, EVERY = 10, 100
 GOOD = 0.7
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -27,7 +27,7 @@ def tokenizer_file(name: str) -> str:
 
 def personal_data_surrogates(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
     """Every document with its personal data replaced; jobs pass a secret key of their own."""
-    return surrogates.replace_personal_data(table(spark, folder, "documents"), key)
+    return surrogates.replace_personal_data(read(spark, folder, "documents"), key)
 
 
 def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,33 +35,33 @@ def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = byte_bpe.TokenBytes(ranks)
         for batch in batches:
             ids = [x.values.to_numpy() for x in batch.column("token_ids")]
             columns = [
                 batch.column("doc_id"),
                 pa.array(map(len, ids), pa.int64()),
                 pa.array(sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids),
-                pa.array(sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")),
+                pa.array(sha256(table.decode(x)).hexdigest() for x in ids),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    tokens = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
-    return tokens.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return byte_bpe.encode(read(spark, folder, "documents"), ranks).mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that is kept of its text."""
-    return exact_dedup.exact_duplicates(table(spark, folder, "documents"), hash_all=True)
+    return exact_dedup.exact_duplicates(read(spark, folder, "documents"), hash_all=True)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest neighbours of every hundredth vector."""
-    return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % EVERY == 0, NEIGHBOURS)
+    return neighbours.search(read(spark, folder, "embeddings"), F.col("vec_id") % EVERY == 0, NEIGHBOURS)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each kind of secret in every document, and where they are."""
-    found = secret_scan.scan_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    found = secret_scan.scan_secrets(read(spark, folder, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *(count(rule.kind) for rule in secret_scan.RULES), F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
@@ -71,26 +71,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    return packing.pack(packing.cut_documents(table(spark, folder, "documents"), tokenizer))
+    return packing.pack(packing.cut_documents(read(spark, folder, "documents"), tokenizer))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, and whether it is good enough."""
-    scored = quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    scored = quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def near_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line to drop, with the earlier line that it repeats."""
-    return line_dedup.repeated_lines(table(spark, folder, "documents"))
+    return line_dedup.repeated_lines(read(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of what stays."""
-    found = passages.remove_repeats(table(spark, folder, "documents"))
+    found = passages.remove_repeats(read(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return near_dedup.near_duplicates(table(spark, folder, "documents"))
+    return near_dedup.near_duplicates(read(spark, folder, "documents"))
