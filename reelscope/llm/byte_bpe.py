@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Unicode white space. No match of SPLIT crosses from one match of WORD to the next.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 5_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -75,8 +75,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     row is encoded by itself. An empty table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    spark = docs.sparkSession
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, (ids, texts) in enumerate(blocks_of(batches)):
