@@ -8,7 +8,7 @@ the two is verified, and the earliest line is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Shorter lines are left alone: one edit makes another word of them.
@@ -49,14 +49,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(F.length("line") >= LEAST_CHARS)
         .withColumn("hash", F.xxhash64("line"))
     )
-    places = lines.groupBy("hash", "_id", "line_no").agg(F.lit(0).alias("_")).select("hash", F.struct("_id", "line_no").alias("place"))
-    first = lines.groupBy("hash").agg(F.min(F.struct("_id", "line_no")).alias("first"))
-
-    halves = lines.select("hash", F.explode(F.transform(half_keys(F.col("line")), lambda k: k["half"])).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b").select("half")
-    suspects = halves.distinct().join(shared, "half", "left_semi").groupBy("hash").agg(F.collect_set("half").alias("halves"))
-    texts = lines.join(suspects, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
-    held = texts.join(suspects, "hash").join(first, "hash").checkpoint()
+    place = F.struct("_id", "line_no")
+    places = lines.select("hash", place.alias("place")).distinct()
+    # Copies of a line are folded before its halves are compared with those of others.
+    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min(F.transform(half_keys(F.col("line")), lambda k: k["half"])).alias("halves"))
+    distinct = distinct.checkpoint()
+    first = distinct.select("hash", "first")
+    same_half = Window.partitionBy("half")
+    suspects = (
+        distinct.select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
+        .withColumns({"a": F.min("hash").over(same_half), "b": F.max("hash").over(same_half)}).where("a < b")
+        .groupBy("hash", "first").agg(F.collect_set("half").alias("halves"))
+    )
+    # Of a suspect's copies only the first one's text is fetched.
+    held = lines.select("hash", place.alias("first"), "line").join(suspects, ["hash", "first"]).dropDuplicates(["hash"]).checkpoint()
 
     # A variant without its nth character meets variants without theirs there, and whole parts.
     part = F.substring(F.col("line"), F.col("way.start"), F.col("way.count"))
@@ -71,24 +77,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         held.select("hash", "first", "line", "halves", F.explode(half_keys(F.col("line"))).alias("way"))
         .where(F.array_contains("halves", F.col("way.half")))
         .withColumn("part", part)
-        .select("hash", "first", F.explode(variants).alias("v"))
-        .select("hash", "first", "v.cut", "v.variant")
+        .select("first", F.explode(variants).alias("v"))
+        .select("first", "v.cut", "v.variant")
     )
-    own = F.struct("first", "hash")
-    earliest = emitted.groupBy("variant", "cut").agg(F.min(own).alias("earliest"), F.max(own).alias("latest"))
-    changed = earliest.where("earliest < latest").select("variant", "cut", "earliest")
-    by_change = emitted.where("cut > 0").join(changed, ["variant", "cut"]).select("hash", "first", "earliest")
-    whole = emitted.where("cut = 0").select("variant", own.alias("whole")).distinct()
-    cut = earliest.where("cut > 0").groupBy("variant").agg(F.min("earliest").alias("earliest"))
-    longer_first = whole.join(cut, "variant").select("whole.hash", "whole.first", "earliest")
-    shorter_first = emitted.where("cut > 0").join(whole, "variant").select("hash", "first", F.col("whole").alias("earliest"))
-    pairs = (
-        by_change.union(longer_first).union(shorter_first).where("earliest.first < first")
-        .select("hash", F.col("earliest.hash").alias("other"), F.col("earliest.first").alias("kept")).distinct()
+    # The earliest line with the same variant and cut, with the whole part, and, for whole parts, with any cut.
+    same, any_cut = Window.partitionBy("variant", "cut"), Window.partitionBy("variant")
+    is_whole = F.col("cut") == 0
+    earlier = F.least(
+        F.min("first").over(same),
+        F.min(F.when(is_whole, F.col("first"))).over(any_cut),
+        F.when(is_whole, F.min("first").over(any_cut)),
     )
+    pairs = emitted.select("first", earlier.alias("kept")).where("kept < first").distinct()
     near = (
-        pairs.join(held.select("hash", "line"), "hash")
-        .join(held.select(F.col("hash").alias("other"), F.col("line").alias("other_line")), "other")
+        pairs.join(held.select("first", "hash", "line"), "first")
+        .join(held.select(F.col("first").alias("kept"), F.col("line").alias("other_line")), "kept")
         .where(F.levenshtein("line", "other_line", EDITS).between(0, EDITS))
         .groupBy("hash").agg(F.min("kept").alias("near"))
     )
