@@ -14,6 +14,7 @@ from reelscope.plans import approx as AP
 from reelscope.plans import catalog as CT
 from reelscope.plans import feeds as FD
 from reelscope.plans import models as ML
+from reelscope.plans import months as MO
 from reelscope.plans import quality as QA
 from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
@@ -374,6 +375,23 @@ def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return ML.als_recommendations(t.ratings(), t.movies())
 
 
+def unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ML.unseen_recommendations(t.ratings(), t.movies())
+
+
+def rater_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return MO.rater_cohort_retention(Tables(spark, folder).ratings())
+
+
+def monthly_aspect_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return MO.monthly_aspect_complaints(cleaned_reviews(spark, folder), Tables(spark, folder).review_posts())
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return MO.month_close_restatement(Tables(spark, folder).rating_arrivals())
+
+
 def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ML.user_taste_clusters(t.ratings(), t.movies())

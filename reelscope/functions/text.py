@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 REVIEW_PUNCTUATION = r'["\n\r,.!?:;()\[\]+\-*/]'
 
 # Leading or trailing characters up to U+0020 (spaces, tabs, CR, control characters).
-EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A trailing run of such characters and commas: the trailing empty fields of a line.
-TRAILING_EMPTY_FIELDS = r"[\x00-\x20,]+$"
+TRAILING_EMPTY_FIELDS = r"[\x00-\x20,]+\z"
 
 
 def _col(c) -> Column:
@@ -61,8 +61,8 @@ def genre_pieces(genres) -> Column:
 
 def release_year(title) -> Column:
     """The year of a ``(dddd)`` that ends the title once trailing blanks are removed."""
-    trimmed = F.regexp_replace(_col(title), r"[\x00-\x20]+$", "")
-    year = F.regexp_extract(trimmed, r"\(([0-9]{4})\)$", 1)
+    trimmed = F.regexp_replace(_col(title), r"[\x00-\x20]+\z", "")
+    year = F.regexp_extract(trimmed, r"\(([0-9]{4})\)\z", 1)
     return F.when(year != "", year.cast("int"))
 
 

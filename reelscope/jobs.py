@@ -19,6 +19,7 @@ from reelscope.plans import feeds, quality, reports, reviews
 from reelscope.sources import text_files as TF
 from reelscope.sources.snapshot_table import SnapshotTable
 from reelscope.sources.tables import Tables
+from reelscope.session import build_session
 from reelscope.streaming import ratings as stream_ratings
 from reelscope.streaming import reviews as stream_reviews
 
@@ -249,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"reelscope-{args.job}").getOrCreate()
+    spark = build_session(app_name=f"reelscope-{args.job}")
     if args.job == "movie-report":
         movie_report_job(spark, args.movies, args.ratings, args.out, args.strict)
     elif args.job == "genre-report":

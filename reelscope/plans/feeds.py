@@ -51,8 +51,8 @@ def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
         (kind == "user") & parse_integer(field(fields, 3), "int").isNull()
     )
     reason = (
-        F.when(kind.isNull(), "unknown_file")
-        .when(n == 0, "blank")
+        F.when(n == 0, "blank")
+        .when(kind.isNull(), "unknown_file")
         .when(n < need, "short")
         .when(bad_number, "bad_number")
     )

@@ -200,9 +200,8 @@ def top_raters(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Ratings per distinct rating value and their share of all ratings."""
-    r = rated(ratings)
-    counts = r.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
-    total = r.agg(F.count(F.lit(1)).alias("_total"))
+    counts = rated(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    total = counts.agg(F.sum("n_ratings").alias("_total"))
     return with_scalar(counts, total).select(
         "rating", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share")
     )

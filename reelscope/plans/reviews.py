@@ -180,8 +180,8 @@ def review_count_report(cleaned: DataFrame) -> DataFrame:
 
 def sentiment_leader_report(cleaned: DataFrame) -> DataFrame:
     """The aspects leading negative and positive rows, at most one row per sentiment."""
-    counts = aspect_sentiment_counts(cleaned)
-    return leading_aspect(counts, "negative").unionByName(leading_aspect(counts, "positive"))
+    counts = aspect_sentiment_counts(cleaned).where(F.col("sentiment").isin("negative", "positive"))
+    return top_k_per_group(counts, ["sentiment"], [F.desc("total"), F.asc("aspect")], 1)
 
 
 def category_sentiment_counts(cleaned: DataFrame) -> DataFrame:
@@ -196,9 +196,8 @@ def stopword_hits(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     Tokens are counted per word first (partial aggregation), so the join with
     the stop list sees one row per distinct word.
     """
-    tokens = tokenize_reviews(reviews)
-    per_word = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    total = tokens.agg(F.count(F.lit(1)).alias("_total"))
+    per_word = tokenize_reviews(reviews).groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_word.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_total"))
     stop = load_stopwords(stopwords)
     hits = stop.join(per_word, stop["stopword"] == per_word["word"], "left").select(
         "stopword", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_removed")

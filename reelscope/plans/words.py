@@ -38,7 +38,7 @@ def word_tfidf_by_category(cleaned: DataFrame, k: int = 5) -> DataFrame:
     tf = word_occurrences(rows, "category").groupBy("category", "word").agg(F.count(F.lit(1)).alias("tf"))
     # Each word's window holds at most one row per category.
     with_df = tf.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("word")))
-    n_categories = rows.agg(F.count_distinct("category").alias("_n"))
+    n_categories = tf.agg(F.count_distinct("category").alias("_n"))
     scored = with_scalar(with_df, n_categories).withColumn(
         "score", F.col("tf") * F.log(F.col("_n") / F.col("_df"))
     ).where(F.col("score") > 0)

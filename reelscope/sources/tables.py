@@ -16,6 +16,8 @@ RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, sha
 FEED_LINES_SCHEMA = "source STRING, line_no BIGINT, line STRING"
 REVIEWS_SCHEMA = "id STRING, review STRING, aspect STRING, category STRING, sentiment STRING"
 STOPWORDS_SCHEMA = "stopword STRING"
+ARRIVALS_SCHEMA = "arrival_no BIGINT, received_ts BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, shard INT"
+POSTS_SCHEMA = "review_id BIGINT, posted_ts BIGINT"
 
 SCHEMAS = {
     "movies": MOVIES_SCHEMA,
@@ -24,6 +26,8 @@ SCHEMAS = {
     "feed_lines": FEED_LINES_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "stopwords": STOPWORDS_SCHEMA,
+    "rating_arrivals": ARRIVALS_SCHEMA,
+    "review_posts": POSTS_SCHEMA,
 }
 
 
@@ -61,6 +65,12 @@ class Tables:
     def stopwords(self) -> DataFrame:
         return read_table(self.spark, self.folder, "stopwords")
 
+    def rating_arrivals(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "rating_arrivals")
+
+    def review_posts(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "review_posts")
+
 
 def read_in_arrival_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its arrival position: ``_file`` (file path) and ``_row`` (row index in the file).

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from reelscope import folder
+from reelscope.plans import models
 from tests.conftest import table_folder
 
 
@@ -75,22 +76,39 @@ def test_als_recommendations_shape(spark):
     recs = folder.als_recommendations(spark, path).toPandas()
     ratings = pd.read_parquet(os.path.join(path, "ratings.parquet"))
     assert set(recs.user_id) == set(ratings[ratings.rating.notna()].user_id)
+    assert (recs.groupby("user_id").size() == 10).all()
     for _, g in recs.groupby("user_id"):
         assert list(g.sort_values("rank")["rank"]) == list(range(1, len(g) + 1)) and len(g) <= 10
         ordered = g.sort_values("rank").score.to_numpy()
         assert (np.diff(ordered) <= 1e-9).all()
     rated_pairs = set(zip(ratings[ratings.rating.notna()].user_id, ratings[ratings.rating.notna()].movie_id))
-    assert all(((u, m) in rated_pairs) == flag for u, m, flag in zip(recs.user_id, recs.movie_id, recs.already_rated))
-
-
-def test_taste_clusters_cover_active_raters(spark):
+    assert not any(pair in rated_pairs for pair in zip(recs.user_id, recs.movie_id))
+    means = ratings.groupby("movie_id").rating.mean()
+    assert recs.movie_id.map(means).mean() >= ratings.rating.mean() + 0.2
+
+
+def test_recommendations_for_large_ids_and_a_heavy_rater(spark):
+    big = 2**40
+    rows = [(big + u, big + m, float((u * m) % 5 + 1), 1, 1) for u in range(12) for m in range(30) if u == 0 and m < 28 or (u + m) % 3 == 0]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long, shard int")
+    movies = spark.createDataFrame([(big + m, "t", "g") for m in range(29)], "movie_id long, title string, genres string")
+    got = models.unseen_recommendations(ratings, movies).toPandas()
+    rated = {(r[0], r[1]) for r in rows}
+    assert not any(pair in rated for pair in zip(got.user_id, got.movie_id))
+    sizes = got.groupby("user_id").size()
+    for u in range(1, 12):
+        assert sizes[big + u] == 10
+    assert sizes.get(big, 0) == len({big + m for m in range(29)} - {m for user, m in rated if user == big})
+
+
+def test_taste_clusters_cover_all_raters_with_a_profile(spark):
     path = table_folder("sf0.01")
     got = folder.user_taste_clusters(spark, path).toPandas()
     assert got.user_id.is_unique
     assert got.cluster.between(0, 7).all()
-    assert (got.n_ratings >= 5).all()
     assert got.cluster.nunique() > 1
     profile = folder.user_genre_profile(spark, path).toPandas()
+    assert set(got.user_id) == set(profile.user_id)
     ratings = pd.read_parquet(os.path.join(path, "ratings.parquet"))
     means = ratings[ratings.rating.notna()].groupby("user_id").rating.mean()
     profile["dev"] = profile.avg_rating - profile.user_id.map(means)
