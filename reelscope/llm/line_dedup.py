@@ -62,7 +62,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("hash", "first").agg(F.collect_set("half").alias("halves"))
     )
     # Of a suspect's copies only the first one's text is fetched.
-    held = lines.select("hash", place.alias("first"), "line").join(suspects, ["hash", "first"]).dropDuplicates(["hash"]).checkpoint()
+    held = lines.select("hash", place.alias("first"), "line").join(suspects, ["hash", "first"]).dropDuplicates(["hash"])
+    # Each line has many variants, so even few lines are dealt over all tasks.
+    held = held.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "hash").checkpoint()
 
     # A variant without its nth character meets variants without theirs there, and whole parts.
     part = F.substring(F.col("line"), F.col("way.start"), F.col("way.count"))
