@@ -23,8 +23,8 @@ from reelscope.llm.blobs import pack_bytes, unpack_bytes
 from reelscope.llm.components import connected_components
 from reelscope.llm.words import FACTORS, combine, grouped, hash_words, window_hashes
 
-#: Words of a shingle, and the least similarity in per cent.
-SHINGLE, PERCENT = 4, 85
+#: Words of a shingle, and the least similarity in per cent, unless a job names others.
+SHINGLE, PERCENT = 5, 80
 #: Shingles in this share of all sets, and in at least LEAST_COMMON, go last in the order. There are at most as many as
 #: the mean size of a set divided by the share.
 COMMON_SHARE, LEAST_COMMON = 0.001, 20
@@ -36,7 +36,7 @@ BYTES = 5
 DROPPED = np.uint64(64 - 8 * BYTES)
 
 
-def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list[str], shingle: int = SHINGLE) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; fewer words than a shingle count as one, none as no shingle."""
     words = [text.encode().lower().split() for text in texts]
     used = pa.array([w for found in words for w in found], pa.binary()).dictionary_encode()
@@ -44,10 +44,10 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     for found in words:
         own = hashes[start : start + len(found)]
         start += len(found)
-        if 0 < len(own) < SHINGLE:
-            yield combine(window_hashes(own, len(own)), FACTORS[len(own) - 1 :][:1])
+        if 0 < len(own) < shingle:
+            yield combine(window_hashes(own, len(own)), np.array([len(own)], "u8"))
         else:
-            yield np.unique(window_hashes(own, SHINGLE))
+            yield np.unique(window_hashes(own, shingle))
 
 
 def pack_set(hashes: np.ndarray) -> bytes:
@@ -106,16 +106,16 @@ class Node:
             return self.excess
         return self.high if self.below else self.high - self.folded(width).bit_count()
 
-    def may_match(self, other: Node) -> bool:
+    def may_match(self, other: Node, percent: int) -> bool:
         """Whether any set below one node can be similar enough to any below the other."""
-        if 100 * self.high < PERCENT * other.low or 100 * other.high < PERCENT * self.low:
+        if 100 * self.high < percent * other.low or 100 * other.high < percent * self.low:
             return False
         width = min(self.width, other.width)
         shared = (self.folded(width) & other.folded(width)).bit_count() + min(self.excess_at(width), other.excess_at(width))
-        return (100 + PERCENT) * shared >= PERCENT * (self.low + other.low)
+        return (100 + percent) * shared >= percent * (self.low + other.low)
 
 
-def tree_links(sizes: list[int], bitmaps: list[bytes], similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+def tree_links(sizes: list[int], bitmaps: list[bytes], percent: int, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
     """Links that connect all sets that ``similar`` pairs connect, found by walking a signature tree against itself."""
     order = sorted(range(len(sizes)), key=lambda i: (sizes[i], bitmaps[i]))
     parent = list(range(len(sizes)))
@@ -130,7 +130,7 @@ def tree_links(sizes: list[int], bitmaps: list[bytes], similar: Callable[[int, i
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
-            if a.whole and b.whole and root(a.item) == root(b.item) or not a.may_match(b):
+            if a.whole and b.whole and root(a.item) == root(b.item) or not a.may_match(b, percent):
                 continue
             if not a.below and not b.below:
                 if similar(a.item, b.item):
@@ -161,11 +161,11 @@ def in_parts(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_pieces", pieces).withColumn("part", F.explode(others)).drop("_pieces")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document: the id column, ``n_shingles`` and ``component_id``.
 
-    Documents are linked when their shingle sets' intersection is at least PERCENT
-    per cent of the union; the component is the smallest id reachable over links.
+    Documents are linked when the intersection of their sets of ``shingle`` words is
+    at least ``percent`` per cent of the union; the component is the smallest id reachable over links.
     A null or empty text has no shingles and is linked with nothing. Equal sets,
     repeated rows among them, are compared once.
     """
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1).to_pylist()))
+            sets = list(shingle_sets(batch.column(1).to_pylist(), shingle))
             keys = [int(np.bitwise_xor.reduce(combine(s, FACTORS[:1])).view("i8")) if len(s) else None for s in sets]
             # A shingle that is common in all documents is so in one of the batches.
             once = dict(zip(keys, sets, strict=True)).values()
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             tokens = []
             for blob in batch.column("shingles"):
                 own = unpack_set(blob.as_py())
-                least = len(own) - -(-PERCENT * len(own) // 100) + 1
+                least = len(own) - -(-percent * len(own) // 100) + 1
                 last = np.isin(own, common)
                 tokens.append(np.concatenate([own[~last], own[last]])[:least].astype("i8"))
             yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(tokens, pa.list_(pa.int64()))], ["set_key", "tokens"])
@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def join_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "token", "part"):
-            links = tree_links([r["size"] for r in rows], [r["bits"] for r in rows], lambda a, b: True)
+            links = tree_links([r["size"] for r in rows], [r["bits"] for r in rows], percent, lambda a, b: True)
             if links:
                 yield pa.RecordBatch.from_pydict({"a": [rows[a]["set_key"] for a, _ in links], "b": [rows[b]["set_key"] for _, b in links]})
 
@@ -242,9 +242,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
             def similar(a: int, b: int) -> bool:
                 shared = len(np.intersect1d(own[a], own[b], assume_unique=True))
-                return 100 * shared >= PERCENT * (rows[a]["size"] + rows[b]["size"] - shared)
+                return 100 * shared >= percent * (rows[a]["size"] + rows[b]["size"] - shared)
 
-            links = tree_links([r["size"] for r in rows], [r["bits"] for r in rows], similar)
+            links = tree_links([r["size"] for r in rows], [r["bits"] for r in rows], percent, similar)
             if links:
                 yield pa.RecordBatch.from_pydict({"a": [rows[a]["set_key"] for a, _ in links], "b": [rows[b]["set_key"] for _, b in links]})
 
@@ -261,8 +261,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return named.join(smallest, "component", "left").select(id_col, F.col("size").alias("n_shingles"), F.coalesce("component_id", id_col).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents without those linked to one with a smaller id, all columns kept."""
-    found = near_duplicates(docs, id_col, text_col)
+    found = near_duplicates(docs, id_col, text_col, shingle, percent)
     extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(extra, id_col, "left_anti")

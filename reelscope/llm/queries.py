@@ -92,5 +92,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return near_dedup.near_duplicates(read(spark, folder, "documents"))
+    """The group that each document belongs to when runs of four words agree to 85 per cent."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"), shingle=4, percent=85)

@@ -59,24 +59,25 @@ def test_exact_duplicates_of_repeated_rows_and_null_ids(spark):
     assert sorted(r.text for r in exact_dedup.drop_exact_duplicates(rows).collect()) == ["a", "b", "c", "d"]
 
 
-def shingles(text):
+def shingles(text, size):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicates(spark, texts):
-    sets = {i: shingles(t) for i, t in texts}
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_near_duplicates(spark, texts, size, percent):
+    sets = {i: shingles(t, size) for i, t in texts}
     component = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and component[b] < component[a]:
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and component[b] < component[a]:
                     component[a], changed = component[b], True
-    found = near_dedup.near_duplicates(frame(spark, texts)).collect()
+    found = near_dedup.near_duplicates(frame(spark, texts), shingle=size, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
-    kept = near_dedup.drop_near_duplicates(frame(spark, texts)).collect()
+    kept = near_dedup.drop_near_duplicates(frame(spark, texts), shingle=size, percent=percent).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(component.values()))
 
 
