@@ -407,3 +407,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     return ML.review_topics(cleaned_reviews(spark, folder))
+
+
+def topic_words(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.topic_words(cleaned_reviews(spark, folder))

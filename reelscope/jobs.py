@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -101,13 +102,27 @@ def age_band_report_job(
     TF.write_report(lines, out, order=["line_no"])
 
 
+def _write_feed_tables(rows: DataFrame, out: str) -> None:
+    """Write the rows of ``feeds.sort_lines`` as one table per target; they are kept so that each line is read once."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for target, columns in feeds.TARGETS.items():
+            own = rows.where(F.col("target") == target).select("source", "line_no", *columns)
+            own.write.mode("errorifexists").parquet(f"{out}/{target}")
+    finally:
+        rows.unpersist()
+
+
 def ingest_feeds_job(spark: SparkSession, lines_folder: str, out: str) -> None:
     """Parse a folder's ``feed_lines`` table into movies, ratings and users tables plus a quarantine table."""
-    lines = Tables(spark, lines_folder).feed_lines()
-    feeds.parse_movie_lines(lines).write.mode("errorifexists").parquet(f"{out}/movies")
-    feeds.parse_rating_lines(lines).write.mode("errorifexists").parquet(f"{out}/ratings")
-    feeds.parse_user_lines(lines).write.mode("errorifexists").parquet(f"{out}/users")
-    feeds.quarantine_bad_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    _write_feed_tables(feeds.sort_lines(Tables(spark, lines_folder).feed_lines()), out)
+
+
+def ingest_text_job(spark: SparkSession, movie_file: str, user_file: str, rating_files: Sequence[str], out: str) -> None:
+    """Load the movie, user and rating text files into movies, ratings and users tables plus a quarantine table."""
+    files = {"movie": [movie_file], "user": [user_file], "rating": rating_files}
+    lines = [TF.read_lines(spark, paths).withColumn("kind", F.lit(kind)) for kind, paths in files.items()]
+    _write_feed_tables(feeds.sort_lines(reduce(DataFrame.unionByName, lines), F.col("kind")), out)
 
 
 def validate_ratings_job(spark: SparkSession, folder: str, out: str) -> None:
@@ -216,6 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("ingest-feeds")
     s.add_argument("folder")
     s.add_argument("out")
+    s = sub.add_parser("ingest-text", help="load the text files into typed tables and a quarantine table")
+    s.add_argument("movies")
+    s.add_argument("users")
+    s.add_argument("ratings", nargs="+", help="rating shard files")
+    s.add_argument("out")
     s = sub.add_parser("validate-ratings")
     s.add_argument("folder")
     s.add_argument("out")
@@ -261,6 +281,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         job(spark, args.users, shards, movies, args.out, args.strict)
     elif args.job == "ingest-feeds":
         ingest_feeds_job(spark, args.folder, args.out)
+    elif args.job == "ingest-text":
+        ingest_text_job(spark, args.movies, args.users, args.ratings, args.out)
     elif args.job == "validate-ratings":
         validate_ratings_job(spark, args.folder, args.out)
     elif args.job == "clean-reviews":

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.aggregates import rated
-from reelscope.operators.ranking import top_k
 from reelscope.plans.common import movie_genres
 from reelscope.plans.reviews import word_occurrences
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so the 5% bound is five deviations away.
 DISTINCT_RSD = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
+# Counts are off by at most about 3 / TRACKED_WORDS of all occurrences, far below 1% of a frequent word's count.
+TRACKED_WORDS = 100_000
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
@@ -69,16 +70,14 @@ def approx_rating_quantiles_per_genre(
 
 
 def approx_top_words(cleaned: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words over rows with aspect and category, with their counts.
+    """The ``k`` most frequent words over rows with aspect and category, with their estimated counts.
 
-    Counting is a single partially aggregated pass (each task keeps one
-    counter per distinct word it has seen and spills past memory), so the
-    estimates here are exact counts.
+    One pass with a frequent-items sketch, whose memory does not grow with the
+    vocabulary: each task keeps at most TRACKED_WORDS counters and ships only those.
     """
     labelled = cleaned.where(F.col("aspect").isNotNull() & F.col("category").isNotNull())
-    counts = word_occurrences(labelled).groupBy("word").agg(F.count(F.lit(1)).alias("_freq"))
-    best = top_k(counts, [F.desc("_freq"), F.asc("word")], k)
-    return best.select("word", F.col("_freq").cast("double").alias("est_freq"))
+    best = word_occurrences(labelled).agg(F.expr(f"approx_top_k(word, {int(k)}, {TRACKED_WORDS})").alias("best"))
+    return best.select(F.inline("best")).select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_freq"))
 
 
 def approx_vocabulary_size_by_category(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

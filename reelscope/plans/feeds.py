@@ -31,7 +31,7 @@ def _kind(source: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, kind: str | Column | None = None) -> DataFrame:
     """Add ``_kind``, ``_fields`` and ``reason`` (null for an accepted line).
 
     The file kind ('movie', 'rating' or 'user') comes from the file name after
@@ -40,7 +40,7 @@ def classify_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     kind needs, 'bad_number' for an unreadable rating or age, and
     'unknown_file' for a file name none of the parsers reads.
     """
-    kind_col = F.lit(kind) if kind else _kind(F.col("source"))
+    kind_col = _kind(F.col("source")) if kind is None else F.lit(kind)
     fields = F.col("_fields")
     n = F.size(fields)
     kind = F.col("_kind")
@@ -115,6 +115,42 @@ def quarantine_bad_lines(lines: DataFrame, kind: str | None = None) -> DataFrame
     return classify_lines(lines, kind).where(F.col("reason").isNotNull()).select("source", "line_no", "line", "reason")
 
 
+# The columns of each table that raw lines end up in.
+TARGETS = {
+    "movies": ("movie_id", "title", "genres"),
+    "users": ("user_id", "gender", "age", "occupation", "zip"),
+    "ratings": ("user_id", "movie_id", "rating", "ts"),
+    "quarantine": ("line", "reason"),
+}
+
+
+def sort_lines(lines: DataFrame, kind: str | Column | None = None) -> DataFrame:
+    """Every line as one row for the table named by its ``target``, parsed once.
+
+    A row has the columns of all TARGETS; those of other tables are null.
+    """
+    f = F.col("_fields")
+    accepted = F.when(F.col("reason").isNull(), F.col("_kind"))
+    movie, rating, user = (accepted == k for k in ("movie", "rating", "user"))
+    return classify_lines(lines, kind).select(
+        F.coalesce(F.concat(accepted, F.lit("s")), F.lit("quarantine")).alias("target"),
+        "source",
+        "line_no",
+        F.when(movie, field(f, 1)).when(rating, field(f, 2)).alias("movie_id"),
+        F.when(movie, field(f, 2)).alias("title"),
+        F.when(movie, empty_as_null(field(f, 3))).alias("genres"),
+        F.when(rating | user, field(f, 1)).alias("user_id"),
+        F.when(rating, parse_decimal(field(f, 3))).alias("rating"),
+        F.when(rating, parse_integer(field(f, 4), "bigint")).alias("ts"),
+        F.when(user, field(f, 2)).alias("gender"),
+        F.when(user, parse_integer(field(f, 3), "int")).alias("age"),
+        F.when(user, field(f, 4)).alias("occupation"),
+        F.when(user, empty_as_null(field(f, 5))).alias("zip"),
+        F.when(accepted.isNull(), F.col("line")).alias("line"),
+        "reason",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -133,8 +169,8 @@ FIELDS_CTE = r"""classified AS (
     FROM (SELECT *, regexp_replace(line, '[\x00-\x20,]+$', '') AS body FROM feed_lines))),
 with_reason AS (
   SELECT *, CASE
-      WHEN kind IS NULL THEN 'unknown_file'
       WHEN n = 0 THEN 'blank'
+      WHEN kind IS NULL THEN 'unknown_file'
       WHEN n < need THEN 'short'
       WHEN kind = 'rating' AND NOT regexp_full_match(fields[3], '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_number'
       WHEN kind = 'user' AND (NOT regexp_full_match(fields[3], '[+-]?[0-9]+') OR TRY_CAST(fields[3] AS INTEGER) IS NULL)

@@ -1,33 +1,32 @@
-"""A Parquet table updated by merges, one immutable snapshot per commit.
-
-Spark's built-in Parquet sink cannot update rows in place, so a merge writes a
-new snapshot folder and then a small commit record naming the snapshot and
-the batch that produced it. Readers take the newest committed snapshot, so a
-merge that dies half-way leaves the table as it was, and replaying a batch
-whose commit record exists is skipped. Old snapshots are kept; removing them
-is a retention decision for the table's owner.
-
-Each table expects one writer at a time (one streaming query, or one batch
-job): two concurrent merges would both pick the same next version.
+"""A Parquet table updated by merges that write only the changed rows.
+
+Spark's built-in Parquet sink cannot update rows in place. A merge therefore
+writes the new values of the rows it touches to a folder of their own, and then
+a small commit record naming that folder and the batch that produced it. Readers
+take each key's newest row among the committed folders. Once the changes
+outnumber the last full copy, or there are ``MAX_CHANGES`` of them, the next
+merge writes a full copy, so a table is rewritten a few times while it grows
+tenfold and not at every batch.
+
+A merge that dies half-way leaves the table as it was, and replaying a batch
+whose commit record exists is skipped. Folders of older copies are kept;
+removing them is a retention decision for the table's owner.
+
+Each table expects one writer at a time (one streaming query, or one batch job)
+and one row per key in every update.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version BIGINT, batch STRING"
-
-
-def _null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+COMMIT_SCHEMA = "version BIGINT, batch STRING, folder STRING, key ARRAY<STRING>, is_full BOOLEAN, n_rows BIGINT"
+MAX_CHANGES = 64
 
 
 class SnapshotTable:
@@ -45,37 +44,32 @@ class SnapshotTable:
                 raise
             return None
 
-    def latest_version(self) -> int | None:
+    def _live(self) -> list[Row]:
+        """The commits that make up the table: the last full copy, then at most MAX_CHANGES changes."""
         commits = self._commits()
         if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+            return []
+        last = commits.where("is_full").agg(F.max("version")).first()[0]
+        return commits.where(F.col("version") >= last).orderBy("version").collect() if last else []
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch with this id has already been merged."""
         commits = self._commits()
-        if commits is None:
-            return False
-        return commits.where(F.col("batch") == batch).limit(1).count() > 0
+        return commits is not None and bool(commits.where(F.col("batch") == batch).head(1))
 
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.path}/snapshots/{version:012d}"
+    def _newest(self, live: list[Row]) -> DataFrame:
+        rows = self.spark.read.parquet(*[f"{self.path}/{c.folder}" for c in live])
+        if len(live) == 1:
+            return rows.drop("_version")
+        key = live[-1].key
+        others = [c for c in rows.columns if c not in key]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "_version").alias("_newest"))
+        return newest.select(*[F.col(c) if c in key else F.col("_newest")[c].alias(c) for c in rows.columns]).drop("_version")
 
     def read(self) -> DataFrame | None:
-        """The newest committed snapshot, or None before the first commit."""
-        version = self.latest_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._snapshot_path(version))
-
-    def commit(self, df: DataFrame, batch: str) -> int:
-        """Write ``df`` as the next snapshot and record it under ``batch``."""
-        latest = self.latest_version()
-        version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self._snapshot_path(version))
-        record = self.spark.createDataFrame([(version, batch)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{version:012d}")
-        return version
+        """The table as of the newest commit, or None before the first one."""
+        live = self._live()
+        return self._newest(live) if live else None
 
     def merge_replace(self, updates: DataFrame, key: Sequence[str], batch: str) -> bool:
         """Replace rows whose ``key`` matches an update (nulls match nulls) and insert the rest.
@@ -84,13 +78,7 @@ class SnapshotTable:
         """
         if self.has_batch(batch):
             return False
-        current = self.read()
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(updates.select(*key), _null_safe_match(current, updates, key), "left_anti")
-            merged = kept.unionByName(updates)
-        self.commit(merged, batch)
+        self._commit(self._live(), updates, key, batch)
         return True
 
     def merge_add(self, updates: DataFrame, key: Sequence[str], measures: Sequence[str], batch: str) -> bool:
@@ -100,19 +88,29 @@ class SnapshotTable:
         """
         if self.has_batch(batch):
             return False
-        current = self.read()
-        if current is None:
-            merged = updates.select(*key, *measures)
-        else:
-            old = current.select(*key, *[F.col(m).alias(f"_old_{m}") for m in measures])
-            new = updates.select(*key, *[F.col(m).alias(f"_new_{m}") for m in measures])
-            joined = old.join(new, list(key), "full")
-            merged = joined.select(
-                *key,
-                *[
-                    (F.coalesce(F.col(f"_old_{m}"), F.lit(0)) + F.coalesce(F.col(f"_new_{m}"), F.lit(0))).alias(m)
-                    for m in measures
-                ],
+        live = self._live()
+        updates = updates.select(*key, *measures)
+        if live:
+            touched = updates.alias("new").join(
+                self._newest(live).alias("old"), [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in key], "left"
             )
-        self.commit(merged, batch)
+            sums = [(F.coalesce(f"new.{m}", F.lit(0)) + F.coalesce(f"old.{m}", F.lit(0))).alias(m) for m in measures]
+            updates = touched.select(*[F.col(f"new.{k}") for k in key], *sums)
+        self._commit(live, updates, key, batch)
         return True
+
+    def _commit(self, live: list[Row], updates: DataFrame, key: Sequence[str], batch: str) -> None:
+        """Write the updates, or a full copy when one is due, and then the record that makes them part of the table."""
+        version = live[-1].version + 1 if live else 1
+        changed = sum(c.n_rows for c in live[1:])
+        is_full = not live or len(live) > MAX_CHANGES or changed > live[0].n_rows
+        if live and is_full:
+            unchanged = self._newest(live).alias("old").join(
+                updates.alias("new"), [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key], "left_anti"
+            )
+            updates = unchanged.unionByName(updates)
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        updates.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(f"{self.path}/data/{name}")
+        n_rows = self.spark.read.parquet(f"{self.path}/data/{name}").count()
+        record = self.spark.createDataFrame([(version, batch, f"data/{name}", list(key), is_full, n_rows)], COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.path}/_commits/{name}")

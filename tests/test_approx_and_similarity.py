@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscope import folder
+from reelscope.plans import approx
 from reelscope.plans import similarity as SM
 from reelscope.plans.ratings import KEPT_MOVIES_CTE, MOVIE_GENRE_CTE
 from reelscope.plans.reviews import CLEANED_CTE
@@ -76,6 +78,15 @@ def test_approx_top_words_bounds(spark, duck_cache, which):
         assert abs(est - exact[word]) <= 0.01 * exact[word]
 
 
+def test_approx_top_words_over_a_wide_vocabulary(spark):
+    rare = spark.range(400_000).select(F.concat(F.lit("rare"), F.col("id")).alias("word"))
+    often = spark.range(30).select(F.concat(F.lit("often"), F.col("id")).alias("word"), F.explode(F.sequence(F.lit(1), 4000 + 200 * F.col("id"))))
+    words = rare.union(often.select("word")).withColumns({"aspect": F.lit("a"), "category": F.lit("c")})
+    got = {r.word: r.est_freq for r in approx.approx_top_words(words).collect()}
+    assert set(got) == {f"often{i}" for i in range(10, 30)}
+    assert all(abs(n - 4000 - 200 * int(word[5:])) <= 0.01 * n for word, n in got.items())
+
+
 @pytest.mark.parametrize("which", WHICH)
 def test_vocabulary_size_within_five_percent(spark, duck_cache, which):
     path = table_folder(which)

@@ -201,6 +201,21 @@ def test_ingest_and_validate_jobs_account_for_every_row(spark):
     assert flagged.where("valid").count() == 0 and flagged.count() > 0
 
 
+def test_text_files_load_into_typed_tables(spark, rating_files):
+    d, movies, users, shards = rating_files
+    jobs.main(["ingest-text", movies, users, *shards, f"{d}/tables"])
+    tables = {t: spark.read.parquet(f"{d}/tables/{t}").drop("source", "line_no") for t in ("movies", "users", "ratings", "quarantine")}
+    assert {tuple(r) for r in tables["movies"].collect()} == {
+        ("1", "Alpha (1990)", "Drama|Comedy"), ("2", "Beta (1991)", "Drama"), ("3", "Gamma (1992)", "Action"), ("4", "Alpha (1990)", "Comedy"),
+    }
+    assert tables["users"].count() == 7 and tables["users"].where("user_id = '10'").first().age == 18
+    assert tables["ratings"].count() == 10 and tables["ratings"].where("movie_id = '9'").first().ts == 109
+    assert sorted(tuple(r) for r in tables["quarantine"].collect()) == sorted([
+        ("", "blank"), ("   ", "blank"), ("5", "short"), ("17, M, old, 8, 00008", "bad_number"),
+        ("\t11 ,\t2 , four, 110", "bad_number"), ("12, 3", "short"),
+    ])
+
+
 def test_streaming_job_from_the_command_line(spark):
     d = tempfile.mkdtemp()
     reviews = TF.read_review_csv(spark, write(f"{d}/r.csv", REVIEW_CSV))

@@ -125,3 +125,27 @@ def test_review_topics_are_mixtures(spark):
     sums = got.topic_weights.apply(lambda w: float(np.sum(w)))
     assert np.allclose(sums, 1.0, atol=1e-6)
     assert got.topic.between(0, 7).all()
+
+
+def test_classifier_learns_from_words_of_a_single_row(spark):
+    # Made-up cleaned rows; "dreadful" and "superb" occur once each in training.
+    schema = "id string, words array<string>, aspect string, category string, sentiment string"
+    rows = [("1", ["room", "dreadful"], None, "ROOMS", "negative"), ("2", ["room", "superb"], None, "ROOMS", "positive")]
+    rows += [("17", ["dreadful"], None, "ROOMS", "negative"), ("27", ["superb", "unseen"], "A", None, "positive")]
+    got = models.sentiment_classifier(spark.createDataFrame(rows, schema))
+    assert {(r.id, r.aspect, r.predicted) for r in got.collect()} == {("17", None, "negative"), ("27", "A", "positive")}
+    assert models.category_classifier(spark.createDataFrame(rows[2:], schema)).first().predicted is None
+
+
+def test_topic_words_belong_together(spark):
+    path = table_folder("sf0.01")
+    got = folder.topic_words(spark, path).toPandas()
+    assert got.topic.nunique() >= 2 and (got.groupby("topic").weight.sum() <= 1).all()
+    rows = [set(r.words) for r in folder.clean_reviews(spark, path).select("words").collect()]
+    holds = {w: np.array([w in r for r in rows]) for w in set(got.word)}
+    lifts = {True: [], False: []}
+    for i, (t, a) in enumerate(zip(got.topic, got.word)):
+        for u, b in zip(got.topic[:i], got.word[:i]):
+            if a != b:
+                lifts[t == u].append(len(rows) * (holds[a] & holds[b]).sum() / (holds[a].sum() * holds[b].sum()))
+    assert np.mean(lifts[True]) >= 1.5 * np.mean(lifts[False])

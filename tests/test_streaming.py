@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -109,6 +110,32 @@ def test_replayed_batch_is_skipped(spark):
     assert rows == [(1, 4, 14.0), (2, 2, 8.0)]
 
 
+def data_files(path: str) -> set[str]:
+    return set(glob.glob(f"{path}/data/*/*.parquet"))
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(), "totals")
+    table = SnapshotTable(spark, path)
+    first = spark.range(1000).select(F.col("id").alias("movie_id"), F.lit(1).alias("n"))
+    assert table.merge_replace(first, ["movie_id"], "b1")
+    before = data_files(path)
+    assert table.merge_add(spark.createDataFrame([(5, 2), (None, 7)], "movie_id BIGINT, n INT"), ["movie_id"], ["n"], "b2")
+    assert table.merge_replace(spark.createDataFrame([(6, 9), (None, 8)], "movie_id BIGINT, n INT"), ["movie_id"], "b3")
+    written = data_files(path) - before
+    assert before <= data_files(path) and spark.read.parquet(*written).count() == 4
+    assert {r.movie_id: r.n for r in table.read().collect()} == dict.fromkeys(range(1000), 1) | {5: 3, 6: 9, None: 8}
+    assert table.read().count() == 1001 and table.read().columns == ["movie_id", "n"]
+
+
+def test_full_copies_keep_the_table_right(spark):
+    table = SnapshotTable(spark, os.path.join(tempfile.mkdtemp(), "totals"))
+    for i in range(5):
+        batch = spark.createDataFrame([(k, 1) for k in range(i, i + 3)], "movie_id BIGINT, n BIGINT")
+        assert table.merge_add(batch, ["movie_id"], ["n"], f"b{i}")
+    assert {r.movie_id: r.n for r in table.read().collect()} == {0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 5: 2, 6: 1}
+
+
 def test_a_continuous_query_keeps_the_table_current(spark):
     t = Tables(spark, table_folder("sf0.001"))
     tmp = tempfile.mkdtemp()
