@@ -1,7 +1,8 @@
 """Replacing personal data with keyed surrogates of the same type and format.
 
 Each mention is reduced to the entity behind it, so that a telephone number is the
-same with or without its country code. An entity's surrogate follows from a secret
+same with or without its country code, and given name and surname are entities of
+their own, so that a person met again by surname alone keeps it. An entity's surrogate follows from a secret
 key, the same in every document and run. Entities whose surrogates collide with
 each other or with a real entity draw again until all are distinct.
 """
@@ -22,7 +23,9 @@ GIVEN = {
     "mc": "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Степан Юрий",
 }
 SYLLABLES = {"": "ba be do fa gra hol ka lin mar nel or pe ros sten tor wil", "c": "ба ве го да зи ка ло ма не по ра со ту фе хо ши"}
-ENDINGS = {"f": "ley", "m": "ley", "fc": "нова", "mc": "нов"}
+ENDINGS = {"": "ley", "c": "нов"}
+#: What Cyrillic surnames of women end with.
+FEMININE = "а"
 #: What a mention of each kind looks like. Alternatives are tried in this order, each from the start of a word or number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -46,17 +49,34 @@ def digits_of(mention: Column) -> Column:
     return F.regexp_replace(mention, r"\D", "")
 
 
-def entity_of(mention: Column, kind: Column) -> Column:
-    """What mentions of the same entity share. A name's begins with its gender and, if Cyrillic, a c."""
-    name = F.regexp_replace(mention, rf"^{TITLE}\.? ", "")
-    gender = F.when(F.rlike(mention, F.lit(rf"^(?:{TITLES['f']})\b")), "f").otherwise("m")
-    script = F.when(F.rlike(name, F.lit(r"\p{IsCyrillic}")), "c").otherwise("")
+def is_feminine(mention: Column) -> Column:
+    return F.rlike(mention, F.lit(rf"^(?:{TITLES['f']})[. ]"))
+
+
+def is_cyrillic(mention: Column) -> Column:
+    return F.rlike(mention, F.lit(r" [^ ]*\p{IsCyrillic}[^ ]*$"))
+
+
+def name_of(mention: Column) -> Column:
+    return F.regexp_replace(mention, rf"^{TITLE}\.? ", "")
+
+
+def entities_of(mention: Column, kind: Column) -> Column:
+    """What mentions of the same entity share, as ``array<struct<part, entity>>``: two for a whole name, else one.
+
+    A given name begins with its gender and, if Cyrillic, a c; a surname with the c only.
+    """
+    script = F.when(is_cyrillic(mention), "c").otherwise("")
+    form = F.concat(F.when(is_feminine(mention), "f").otherwise("m"), script)
+    words = F.split(F.lower(name_of(mention)), " ")
+    surname = F.when(is_feminine(mention) & (script == "c"), F.regexp_replace(F.element_at(words, -1), f"{FEMININE}$", "")).otherwise(F.element_at(words, -1))
+    entity = lambda part, value: F.struct(part.alias("part"), value.alias("entity"))
+    last = entity(F.lit("surname"), F.concat(script, F.lit(":"), surname))
+    plain = F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention).when(kind == "card", digits_of(mention)).otherwise(F.right(digits_of(mention), F.lit(PHONE_DIGITS)))
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when(kind == "ip", mention)
-        .when(kind == "card", digits_of(mention))
-        .when(kind == "phone", F.right(digits_of(mention), F.lit(PHONE_DIGITS)))
-        .otherwise(F.concat(gender, script, F.lit(":"), F.lower(name)))
+        F.when(kind != "name", F.array(entity(kind, plain)))
+        .when(F.size(words) == 1, F.array(last))
+        .otherwise(F.array(entity(F.lit("given"), F.concat(form, F.lit(":"), words[0])), last))
     )
 
 
@@ -65,6 +85,12 @@ def draw(digest: Column, at: int, most: int) -> Column:
     return (F.conv(F.substring(digest, 1 + at, 6), 16, 10).cast("int") % most).cast("int")
 
 
+def spell(choices: str, digest: Column, count: Column, between: str = "") -> Column:
+    """So many of the 16 choices, one for each digit of the hexadecimal digest."""
+    words = F.array(*map(F.lit, choices.split()))
+    return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: words[F.conv(F.substring(digest, i, F.lit(1)), 16, 10).cast("int")]), between)
+
+
 def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """A replacement for the entity, drawn anew for each attempt."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 256)
@@ -82,12 +108,13 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
     )
     more = F.substring(F.translate(digest, "0123456789", "ghiklmnopr"), F.lit(40), F.least(attempt * 2, F.lit(20)))
     octets = F.concat_ws(".", *((draw(digest, 6 * n, 254) + 1).cast("string") for n in range(4)))
-    name = F.lit(None)
-    for form, given in GIVEN.items():
-        syllables = F.array(*map(F.lit, SYLLABLES[form[1:]].split()))
-        surname = F.initcap(F.concat(*(syllables[draw(digest, 6 * n, 16)] for n in range(1, 5)), F.lit(ENDINGS[form])))
-        whole = F.when(F.contains(entity, F.lit(" ")), F.concat(F.array(*map(F.lit, given.split()))[draw(digest, 0, 16)], F.lit(" "), surname)).otherwise(surname)
-        name = F.when(F.substring_index(entity, ":", 1) == form, whole).otherwise(name)
+    # Names grow with the attempts, so that there are enough for any number of people.
+    name, form = F.lit(None), F.substring_index(entity, ":", 1)
+    for given, choices in GIVEN.items():
+        name = F.when((kind == "given") & (form == given), spell(choices, digest, attempt + 1, "-")).otherwise(name)
+    for script, syllables in SYLLABLES.items():
+        surname = F.initcap(F.concat(spell(syllables, digest, attempt + 3), F.lit(ENDINGS[script])))
+        name = F.when((kind == "surname") & (form == script), surname).otherwise(name)
     return (
         F.when(kind == "email", F.concat(spelled, more, F.lit("@example.org")))
         .when(kind == "ip", octets)
@@ -107,21 +134,22 @@ def in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
         ),
         "",
     )
-    titled = F.concat(F.regexp_extract(mention, rf"^{TITLE}\.? ", 0), surrogate)
-    cased = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
-    return F.when(kind.isin("card", "phone"), filled).when(kind == "name", titled).when(kind == "email", cased).otherwise(surrogate)
+    cased = lambda original, new: F.when(original == F.upper(original), F.upper(new)).otherwise(new)
+    name = F.concat(surrogate, F.when(is_feminine(mention) & is_cyrillic(mention), FEMININE).otherwise(""))
+    titled = F.concat(F.regexp_extract(mention, rf"^{TITLE}\.? ", 0), cased(name_of(mention), name))
+    return F.when(kind.isin("card", "phone"), filled).when(kind == "name", titled).when(kind == "email", cased(mention, surrogate)).otherwise(surrogate)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, entity, surrogate)`` with a surrogate of its own for each distinct entity."""
-    real = entities.select("kind", F.col("entity").alias("surrogate"))
+    real = entities.select("kind", F.col("entity").alias("as_entity"), F.lit(True).alias("real"))
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
         drawn = drawn.withColumn("surrogate", surrogate_of(F.col("kind"), F.col("entity"), F.col("attempt"), key)).checkpoint()
         # Whoever drew a surrogate first keeps it.
         holder = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity"))["entity"].alias("holder"))
-        taken = real.withColumn("real", F.lit(True))
-        judged = drawn.join(holder, ["kind", "surrogate"]).join(taken, ["kind", "surrogate"], "left")
+        as_entity = F.concat(F.regexp_extract("entity", "^[fmc]*:", 0), F.lower("surrogate"))
+        judged = drawn.join(holder, ["kind", "surrogate"]).withColumn("as_entity", as_entity).join(real, ["kind", "as_entity"], "left")
         again = F.col("real").isNotNull() | (F.col("holder") != F.col("entity"))
         drawn = judged.select("kind", "entity", "surrogate", "attempt", again.alias("again")).checkpoint()
         if not drawn.where("again").head(1):
@@ -142,13 +170,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .select("_key", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("mention"))
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
-        .withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
+        .select("*", F.posexplode(entities_of(F.col("mention"), F.col("kind"))).alias("pos", "found"))
+        .select("_key", "mention", "kind", "pos", "found.*")
         .checkpoint()
     )
-    surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
-    written = in_format(F.col("mention"), F.col("kind"), F.col("surrogate"))
+    surrogates = assign_surrogates(mentions.select(F.col("part").alias("kind"), "entity").distinct(), key).withColumnRenamed("kind", "part")
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "surrogate")))
+    written = in_format(F.col("mention"), F.col("kind"), F.array_join(F.col("parts")["surrogate"], " "))
     by_text = (
-        mentions.join(surrogates, ["kind", "entity"]).select("_key", "mention", written.alias("written"))
+        mentions.join(surrogates, ["part", "entity"])
+        .groupBy("_key", "mention", "kind").agg(in_order.alias("parts"))
+        .select("_key", "mention", written.alias("written"))
         .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written"))
     )
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
