@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chosen = filled.groupBy("set_key").agg(F.min("row").alias("row"))
     often = sets.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.sets").alias("n"))
     least_common = max(LEAST_COMMON, COMMON_SHARE * chosen.count())
-    common = np.array([r[0] for r in often.where(F.col("n") >= least_common).select("shingle").toLocalIterator()], "u8")
+    common = often.where(F.col("n") >= least_common).select("shingle").toArrow()["shingle"].to_numpy().astype("u8")
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
