@@ -1,10 +1,11 @@
 """Replacing personal data with keyed surrogates of the same type and format.
 
-Each mention is reduced to the entity behind it, so that a telephone number is the
-same with or without its country code, and given name and surname are entities of
-their own, so that a person met again by surname alone keeps it. An entity's surrogate follows from a secret
-key, the same in every document and run. Entities whose surrogates collide with
-each other or with a real entity draw again until all are distinct.
+Each mention is reduced to the entities behind it, so that a telephone number is
+the same with or without its country code. Given name and surname are entities of
+their own: a person named again by surname alone keeps it. An entity's surrogate
+follows from a secret key, the same in every document and run. Entities whose
+surrogates collide with each other or with a real entity draw again until all are
+distinct.
 """
 
 from __future__ import annotations
