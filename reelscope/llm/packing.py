@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelscope.llm.blobs import pack_ints, unpack_ints
 from reelscope.llm.byte_bpe import WHITE
 
 CONTEXTS = (512, 1024, 2048, 4096)
@@ -83,7 +83,7 @@ def word_ids(tokenizer: str) -> WordIds:
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of at most the longest context: id column, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``.
+    """Pieces of at most the longest context: id column, ``start``, ``length``, ``ids``, ``doc_tokens``.
 
     ``tokenizer`` is the JSON of the tokenizer. Each document ends with END_ID, so
     a null or empty text still has one piece of that id.
@@ -95,18 +95,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
         known = word_ids(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows, pieces = [], []
-            for n, text in enumerate(batch.column(1)):
-                ids = known.encode(text.as_py()) + end
-                for at in range(0, len(ids), 4 * longest):
-                    piece = ids[at : at + 4 * longest]
-                    rows.append(n)
-                    pieces.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            columns = np.array(pieces, "i8").reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)], [id_col, "start", "length", "ids_crc32", "doc_tokens"])
+            encoded = [known.encode(text.as_py()) + end for text in batch.column(1)]
+            pieces = [(n, at, min(longest, len(ids) // 4 - at), len(ids) // 4) for n, ids in enumerate(encoded) for at in range(0, len(ids) // 4, longest)]
+            rows, start, length, doc_tokens = np.array(pieces, "i8").reshape(-1, 4).T
+            # The pieces follow each other as the documents do, so their ids are the documents' ids in a row.
+            ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(start), pa.array(length), ids, pa.array(doc_tokens)], [id_col, "start", "length", "ids", "doc_tokens"])
 
     texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, f"`{id_col}` {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    return texts.mapInArrow(cut, f"`{id_col}` {id_type}, start bigint, length bigint, ids array<int>, doc_tokens bigint")
 
 
 def plan_windows(counts: dict[int, int]) -> list[tuple[list[tuple[int, int]], int]]:
@@ -160,7 +158,16 @@ def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
     The pieces of a sequence follow each other without a gap from offset 0. Steps
     take sequences in turn, so that each gets the same mixture of windows.
     """
-    pieces = pieces.checkpoint()
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    at = pieces.columns.index("ids")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array((pack_ints(x.values.to_numpy()) for x in batch.column(at)), pa.binary())
+            yield batch.set_column(at, "ids", ids)
+
+    # The ids are stored and shuffled in a compact form.
+    pieces = pieces.mapInArrow(compress, columns.replace("`ids` array<int>", "`ids` binary")).checkpoint()
     kinds = plan_windows({r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()})
     places, used, first = [], {}, 0
     for window, times in kinds:
@@ -176,7 +183,7 @@ def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     # A length that many pieces share is numbered in salted groups.
     groups = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(id_col), F.col("start"), F.col("ids_crc32")]
+    order = [F.col(id_col), F.col("start"), F.col("ids")]
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(groups)))
     sizes = salted.groupBy("length", "_salt").agg(F.count("*").alias("_n"))
     before = sizes.select("length", "_salt", (F.sum("_n").over(Window.partitionBy("length").orderBy("_salt")) - F.col("_n")).alias("_before"))
@@ -190,7 +197,9 @@ def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
             _, base, copies, window, offset = table[:, np.searchsorted(keys, (length << 44) + rank, "right") - 1]
             sequence = window + (rank - base) // copies
             found = [sequence, offset + (rank - base) % copies * length, sequence % steps]
+            ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+            flat = np.concatenate([np.empty(0, "u4"), *(unpack_ints(x.as_py()) for x in batch.column(at))])
+            batch = batch.set_column(at, "ids", pa.ListArray.from_arrays(ends, pa.array(flat.view("i4"))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], [*batch.schema.names[:-1], "sequence_id", "offset", "step_id"])
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    return ranked.mapInArrow(place, ", ".join([*columns, "sequence_id bigint, offset bigint, step_id bigint"]))
+    return ranked.mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint, step_id bigint")

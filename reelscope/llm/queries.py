@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -68,10 +69,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences."""
+    """Every document's pieces, digests of their ids, and their places in training sequences."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    return packing.pack(packing.cut_documents(read(spark, folder, "documents"), tokenizer))
+    packed = packing.pack(packing.cut_documents(read(spark, folder, "documents"), tokenizer))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = pa.array((zlib.crc32(x.values.to_numpy().astype("<u4")) for x in batch.column("ids")), pa.int64())
+            yield pa.RecordBatch.from_arrays([digests if name == "ids" else batch.column(name) for name in batch.schema.names], names)
+
+    names = ["ids_crc32" if c == "ids" else c for c in packed.columns]
+    return packed.mapInArrow(digest, ", ".join(f"{name} bigint" for name in names))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelscope.llm import byte_bpe, packing
+import corpus_pipeline
+from reelscope.llm import byte_bpe, packing, queries
 
 #: Made up for the test: white space of all kinds, contractions, other scripts, control characters.
 TEXTS = [
@@ -64,7 +65,7 @@ def test_each_id_lies_in_one_piece_and_sequences_have_no_gap(spark, tokenizer):
     ids = np.array(library.encode(long, add_special_tokens=False).ids + [packing.END_ID], "<u4")
     pieces = found[found.doc_id == 50].sort_values("start")
     assert pieces.length.sum() == len(ids) == pieces.doc_tokens.iloc[0]
-    assert [zlib.crc32(ids[s : s + n].tobytes()) for s, n in zip(pieces.start, pieces.length, strict=True)] == pieces.ids_crc32.tolist()
+    assert [ids[s : s + n].tolist() for s, n in zip(pieces.start, pieces.length, strict=True)] == [list(x) for x in pieces.ids]
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *np.cumsum(sequence.length)[:-1]]
         assert sequence.length.sum() <= packing.CONTEXTS[-1]
@@ -72,6 +73,17 @@ def test_each_id_lies_in_one_piece_and_sequences_have_no_gap(spark, tokenizer):
     assert packing.pack(packing.cut_documents(docs.where("false"), tokenizer)).count() == 0
 
 
+def test_sequences_hold_the_ids_and_their_report_the_digests(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame(rows(), SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_str(tokenizer)
+    expected = [[*library.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for _, t, *_ in rows()]
+    written = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.ids for r in written) == sorted(expected)
+    digests = [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in expected]
+    assert sorted(r.ids_crc32 for r in queries.packed_sequences(spark, str(tmp_path)).collect()) == sorted(digests)
+
+
 def test_plan_uses_every_piece_once_with_little_padding():
     rng = random.Random(2)
     # Lengths as documents have them: most are short.
