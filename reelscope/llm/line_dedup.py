@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Shorter lines are left alone: one edit makes another word of them.
+#: Shorter lines repeat another only if equal to it: one edit makes another word of them.
 LEAST_CHARS = 20
 EDITS = 1
 
@@ -41,18 +41,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines end at a line feed and are numbered from 0. A line is dropped if an
     earlier one, by id and then number, equals it or differs by one inserted,
     deleted or changed character; ``kept_`` names such a line. Lines of fewer than
-    LEAST_CHARS characters and null texts drop nothing. A null id sorts first. Of
-    rows that repeat an id, lines of equal number count as one line.
+    LEAST_CHARS characters must be equal. Blank lines and null texts drop nothing.
+    A null id sorts first. Of rows that repeat an id, lines of equal number count as
+    one line.
     """
     lines = (
         docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
-        .where(F.length("line") >= LEAST_CHARS)
+        .where(F.rlike("line", F.lit(r"\S")))
         .withColumn("hash", F.xxhash64("line"))
     )
     place = F.struct("_id", "line_no")
     places = lines.select("hash", place.alias("place")).distinct()
     # Copies of a line are folded before its halves are compared with those of others.
-    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min(F.transform(half_keys(F.col("line")), lambda k: k["half"])).alias("halves"))
+    halves = F.when(F.length("line") >= LEAST_CHARS, F.transform(half_keys(F.col("line")), lambda k: k["half"]))
+    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min(halves).alias("halves"))
     distinct = distinct.checkpoint()
     first = distinct.select("hash", "first")
     same_half = Window.partitionBy("half")

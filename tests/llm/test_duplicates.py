@@ -108,12 +108,12 @@ def test_repeated_passages(spark, texts):
 
 def test_repeated_lines(spark):
     line = "The quick brown fox jumps over"
-    rows = [(1, f"{line}\n{line} it"), (2, f"The quick brown fix jumps over\n{line}t\nhe quick brown fox jumps over"), (3, None), (4, "short\nshort"), (5, f"\n{line}"), (6, "")]
+    rows = [(1, f"{line}\n{line} it"), (2, f"The quick brown fix jumps over\n{line}t\nhe quick brown fox jumps over"), (3, None), (4, "short\nshort"), (5, f"\n{line}"), (6, ""), (7, "shore\n \n \nshort")]
     dropped = line_dedup.repeated_lines(frame(spark, rows))
     found = {(r.doc_id, r.line_no, r.kept_id, r.kept_line_no, r.edits) for r in dropped.collect()}
-    assert found == {(2, 0, 1, 0, 1), (2, 1, 1, 0, 1), (2, 2, 1, 0, 1), (5, 1, 1, 0, 0)}
+    assert found == {(2, 0, 1, 0, 1), (2, 1, 1, 0, 1), (2, 2, 1, 0, 1), (4, 1, 4, 0, 0), (5, 1, 1, 0, 0), (7, 3, 4, 0, 0)}
     left = {r.doc_id: r.text for r in line_dedup.drop_lines(frame(spark, rows), dropped).collect()}
-    assert left == {1: rows[0][1], 2: "", 3: None, 4: "short\nshort", 5: "", 6: ""}
+    assert left == {1: rows[0][1], 2: "", 3: None, 4: "short", 5: "", 6: "", 7: "shore\n \n "}
 
 
 def test_repeated_lines_against_all_pairs(spark):
@@ -133,7 +133,7 @@ def test_repeated_lines_against_all_pairs(spark):
         same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
         return len(b) - len(a) < 2 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
-    expected = {i for i, a in enumerate(lines) if len(a) >= 20 and any(near(a, b) for b in lines[:i] if len(b) >= 20)}
+    expected = {i for i, a in enumerate(lines) if a in lines[:i] or len(a) >= 20 and any(near(a, b) for b in lines[:i] if len(b) >= 20)}
     found = line_dedup.repeated_lines(frame(spark, list(enumerate(lines)))).collect()
     assert {r.doc_id for r in found} == expected
 
