@@ -14,29 +14,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Titles before a name, by the gender that the surrogate keeps.
-TITLES = {"f": "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа", "m": "Mr|Monsieur|Herr|Señor|Sr|Господин"}
-TITLE = f"(?:{TITLES['f']}|{TITLES['m']})"
+TITLES = {
+    "f": "Mrs|Ms|Miss|Madame|Mme|Mademoiselle|Mlle|Frau|Señora|Sra|Señorita|Srta|Signora|Госпожа",
+    "m": "Mr|Monsieur|Herr|Señor|Sr|Signor|Господин",
+    "n": "Mx|Dr|Doctor|Doktor|Prof|Professor|Доктор|Профессор",
+}
+TITLE = f"(?:{'|'.join(TITLES.values())})"
+#: One title or several, as in Frau Dr.
+BEFORE_NAME = rf"{TITLE}(?:\.? {TITLE})*\.? "
+PARTICLE = "(?:von|vom|van|der|den|de|del|della|di|da|do|dos|das|du|la|le|zu|zum|zur|ten|ter|bin|ibn|bint|al|el|af|av|y)"
+WORD = r"\p{Lu}[\p{L}'’-]+"
 #: Given names by gender and script, and the syllables and endings of surnames.
 GIVEN = {
     "f": "Anna Clara Emma Helen Irene Julia Laura Maria Nora Olivia Paula Rosa Sofia Teresa Vera Wanda",
     "m": "Adam Bruno David Emil Felix Hugo Ivan Jonas Karl Leo Martin Oscar Paul Robert Simon Victor",
+    "n": "Alex Andrea Ariel Casey Charlie Dana Eden Jordan Kim Lee Morgan Noel Robin Sam Sascha Taylor",
     "fc": "Анна Вера Дарья Елена Ирина Клара Лариса Мария Нина Ольга Раиса Софья Тамара Ульяна Юлия Яна",
     "mc": "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Степан Юрий",
+    "nc": "Валя Вася Валера Геля Женя Мика Миша Ника Паша Рени Саша Слава Стася Тоша Шура Яника",
 }
 SYLLABLES = {"": "ba be do fa gra hol ka lin mar nel or pe ros sten tor wil", "c": "ба ве го да зи ка ло ма не по ра со ту фе хо ши"}
 ENDINGS = {"": "ley", "c": "нов"}
 #: What Cyrillic surnames of women end with.
 FEMININE = "а"
+#: Numbers of three, three and four digits; any with a country code; in pairs, or behind an area code, with a leading zero.
+TEN_DIGITS = r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+INTERNATIONAL = r"(?<![\d+])\+\d(?:[ ./-]?[()]?[ ./-]?\d){7,14}(?!\d)"
+PAIRS = r"(?<![\d+.,-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)"
+AREA_CODE = r"(?<![\d+.,-])(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4}(?!\d)"
+#: Country codes, so that a number is the same without its own.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What a mention of each kind looks like. Alternatives are tried in this order, each from the start of a word or number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{3,4}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "name": TITLE + r"\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "phone": f"(?:{TEN_DIGITS}|{INTERNATIONAL}|{PAIRS}|{AREA_CODE})",
+    "name": rf"(?<!\p{{L}}){BEFORE_NAME}(?:(?:\p{{Lu}}\.?|{PARTICLE}|{WORD}) )*{WORD}",
 }
 ANY = "|".join(PATTERNS.values())
 PHONE_DIGITS = 10
+#: The last digits of a telephone number, which are replaced.
+DRAWN_DIGITS = 7
 
 
 def kind_of(mention: Column) -> Column:
@@ -59,26 +78,36 @@ def is_cyrillic(mention: Column) -> Column:
 
 
 def name_of(mention: Column) -> Column:
-    return F.regexp_replace(mention, rf"^{TITLE}\.? ", "")
+    return F.regexp_replace(mention, f"^{BEFORE_NAME}", "")
+
+
+def national_number(mention: Column) -> Column:
+    """The digits of a telephone number without country code and leading zero."""
+    digits = digits_of(mention)
+    own = F.when(F.startswith(mention, F.lit("+")), F.regexp_replace(digits, f"^{COUNTRY}0?", "")).otherwise(F.regexp_replace(digits, "^0", ""))
+    return F.when(F.rlike(mention, F.lit(f"^{TEN_DIGITS}$")), F.right(digits, F.lit(PHONE_DIGITS))).otherwise(own)
 
 
 def entities_of(mention: Column, kind: Column) -> Column:
-    """What mentions of the same entity share, as ``array<struct<part, entity>>``: two for a whole name, else one.
+    """What mentions of the same entity share, as ``array<struct<part, entity>>``: one for each word of a name, else one.
 
-    A given name begins with its gender and, if Cyrillic, a c; a surname with the c only.
+    A given name or initial begins with its title's gender and, if Cyrillic, a c; a
+    surname with the c only. Particles such as von are no one's own.
     """
     script = F.when(is_cyrillic(mention), "c").otherwise("")
-    form = F.concat(F.when(is_feminine(mention), "f").otherwise("m"), script)
-    words = F.split(F.lower(name_of(mention)), " ")
+    gender = F.when(is_feminine(mention), "f").when(F.rlike(mention, F.lit(rf"^(?:{TITLES['n']})[. ]")), "n").otherwise("m")
+    form = F.concat(gender, script)
+    written = F.split(name_of(mention), " ")
+    words = F.transform(written, F.lower)
     surname = F.when(is_feminine(mention) & (script == "c"), F.regexp_replace(F.element_at(words, -1), f"{FEMININE}$", "")).otherwise(F.element_at(words, -1))
     entity = lambda part, value: F.struct(part.alias("part"), value.alias("entity"))
     last = entity(F.lit("surname"), F.concat(script, F.lit(":"), surname))
-    plain = F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention).when(kind == "card", digits_of(mention)).otherwise(F.right(digits_of(mention), F.lit(PHONE_DIGITS)))
-    return (
-        F.when(kind != "name", F.array(entity(kind, plain)))
-        .when(F.size(words) == 1, F.array(last))
-        .otherwise(F.array(entity(F.lit("given"), F.concat(form, F.lit(":"), words[0])), last))
+    plain = F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention).when(kind == "card", digits_of(mention)).otherwise(national_number(mention))
+    others = F.transform(
+        F.slice(written, F.lit(1), F.size(written) - 1),
+        lambda w: entity(F.when(F.rlike(w, F.lit(r"^\p{Ll}")), "particle").otherwise("given"), F.concat(form, F.lit(":"), F.lower(F.regexp_replace(w, r"\.$", "")))),
     )
+    return F.when(kind != "name", F.array(entity(kind, plain))).otherwise(F.concat(others, F.array(last)))
 
 
 def draw(digest: Column, at: int, most: int) -> Column:
@@ -120,13 +149,14 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
         F.when(kind == "email", F.concat(spelled, more, F.lit("@example.org")))
         .when(kind == "ip", octets)
         .when(kind == "card", F.concat(F.left(entity, F.lit(1)), F.substring(numbers, F.lit(1), F.length(entity) - 1)))
-        .when(kind == "phone", F.concat(F.left(entity, F.lit(3)), F.substring(numbers, 1, PHONE_DIGITS - 3)))
+        .when(kind == "phone", F.concat(F.left(entity, F.length(entity) - DRAWN_DIGITS), F.substring(numbers, F.lit(1), F.least(F.length(entity), F.lit(DRAWN_DIGITS)))))
         .otherwise(name)
     )
 
 
-def in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate written as the mention was: its separators, country code, title and capitals."""
+def in_format(mention: Column, kind: Column, parts: Column) -> Column:
+    """The surrogates, by position, written as the mention was: its separators, country code, title, initials and capitals."""
+    surrogate = parts[0]
     digits = F.concat(F.left(digits_of(mention), F.length(digits_of(mention)) - F.length(surrogate)), surrogate)
     filled = F.array_join(
         F.transform(
@@ -136,8 +166,12 @@ def in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
         "",
     )
     cased = lambda original, new: F.when(original == F.upper(original), F.upper(new)).otherwise(new)
-    name = F.concat(surrogate, F.when(is_feminine(mention) & is_cyrillic(mention), FEMININE).otherwise(""))
-    titled = F.concat(F.regexp_extract(mention, rf"^{TITLE}\.? ", 0), cased(name_of(mention), name))
+    words = F.transform(
+        F.split(name_of(mention), " "),
+        lambda w, i: F.when(F.rlike(w, F.lit(r"^\p{Lu}\.?$")), F.concat(F.left(parts[i], F.lit(1)), F.substring(w, 2, 1))).otherwise(F.coalesce(parts[i], w)),
+    )
+    name = F.concat(F.array_join(words, " "), F.when(is_feminine(mention) & is_cyrillic(mention), FEMININE).otherwise(""))
+    titled = F.concat(F.regexp_extract(mention, f"^{BEFORE_NAME}", 0), cased(name_of(mention), name))
     return F.when(kind.isin("card", "phone"), filled).when(kind == "name", titled).when(kind == "email", cased(mention, surrogate)).otherwise(surrogate)
 
 
@@ -149,7 +183,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = drawn.withColumn("surrogate", surrogate_of(F.col("kind"), F.col("entity"), F.col("attempt"), key)).checkpoint()
         # Whoever drew a surrogate first keeps it.
         holder = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity"))["entity"].alias("holder"))
-        as_entity = F.concat(F.regexp_extract("entity", "^[fmc]*:", 0), F.lower("surrogate"))
+        as_entity = F.concat(F.regexp_extract("entity", "^[fmnc]*:", 0), F.lower("surrogate"))
         judged = drawn.join(holder, ["kind", "surrogate"]).withColumn("as_entity", as_entity).join(real, ["kind", "as_entity"], "left")
         again = F.col("real").isNotNull() | (F.col("holder") != F.col("entity"))
         drawn = judged.select("kind", "entity", "surrogate", "attempt", again.alias("again")).checkpoint()
@@ -173,14 +207,15 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         .withColumn("kind", kind_of(F.col("mention")))
         .select("*", F.posexplode(entities_of(F.col("mention"), F.col("kind"))).alias("pos", "found"))
         .select("_key", "mention", "kind", "pos", "found.*")
+        .where("part <> 'particle'")
         .checkpoint()
     )
     surrogates = assign_surrogates(mentions.select(F.col("part").alias("kind"), "entity").distinct(), key).withColumnRenamed("kind", "part")
-    in_order = F.array_sort(F.collect_list(F.struct("pos", "surrogate")))
-    written = in_format(F.col("mention"), F.col("kind"), F.array_join(F.col("parts")["surrogate"], " "))
+    parts = F.map_from_entries(F.collect_list(F.struct("pos", "surrogate")))
+    written = in_format(F.col("mention"), F.col("kind"), F.col("parts"))
     by_text = (
         mentions.join(surrogates, ["part", "entity"])
-        .groupBy("_key", "mention", "kind").agg(in_order.alias("parts"))
+        .groupBy("_key", "mention", "kind").agg(parts.alias("parts"))
         .select("_key", "mention", written.alias("written"))
         .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written"))
     )
