@@ -49,14 +49,14 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=rank_table(ranks), special_tokens={})
 
 
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """The ids and texts of consecutive documents, about BLOCK_CHARS bytes at a time."""
+def blocks_of(batches: Iterator[pa.RecordBatch], size: int = BLOCK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The ids and texts of consecutive documents, about ``size`` bytes at a time."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype="i8")
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_CHARS, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start).to_pylist()
             start = stop
 

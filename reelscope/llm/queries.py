@@ -11,9 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import byte_bpe, exact_dedup, line_dedup, near_dedup, neighbours, packing, passages, quality, secret_scan, surrogates
+from reelscope.llm import (
+    alignment,
+    byte_bpe,
+    exact_dedup,
+    exact_search,
+    importance,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    surrogates,
+)
 
 NEIGHBOURS, EVERY = 10, 100
+LARGEST, EVERY_LARGEST = 5, 50
 GOOD = 0.7
 
 
@@ -103,3 +118,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group that each document belongs to when runs of four words agree to 85 per cent."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of five per cent of the documents, those worded like the benchmark being likelier."""
+    return importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with the largest inner product with every fiftieth vector."""
+    return exact_search.search(read(spark, folder, "embeddings"), F.col("vec_id") % EVERY_LARGEST == 0, LARGEST)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_tokens(read(spark, folder, "documents"), byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), model)
