@@ -5,6 +5,9 @@ leaf. A query visits leaves in the order in which a priority queue over the
 tree's nodes yields them. How many leaves it takes is calibrated: queries drawn
 from the table are answered exactly, and visits are widened until the leaves seen
 hold the wanted share of their true neighbours.
+
+The first leaves of a query tell how far its k-th neighbour is at most. From the
+others only closer vectors are returned.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 #: Vectors that the tree is fitted on, and queries that the visits are calibrated on, at most.
 SAMPLE_ROWS, CALIBRATION_ROWS = 20_000, 200
-BRANCHES, LEAF_ROWS = 8, 40
+BRANCHES, LEAF_ROWS = 8, 300
 RECALL = 0.98
 #: Vectors of one leaf that a task compares at a time; a larger leaf is dealt over several groups.
 GROUP_ROWS = 4096
+#: Queries that meet a group of vectors in one task, about, and those compared at a time.
+QUERY_ROWS, SLICE_ROWS = 20_000, 256
 
 
 class Tree:
@@ -62,14 +67,14 @@ class Tree:
                 todo += below
         return at
 
-    def leaves(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising node always opened first."""
+    def leaves(self, distances: list[float]) -> Iterator[int]:
+        """All leaves, the most promising node always opened first; ``distances`` are those to the centres."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                for item in zip(squared(query[None], self.centres[below])[0].tolist(), below, strict=True):
-                    heapq.heappush(queue, item)
+                for child in below:
+                    heapq.heappush(queue, (distances[child], child))
             else:
                 yield node
 
@@ -78,13 +83,15 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1)
 
 
-def nearest(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and exact distances of the k nearest vectors, ties to the smaller id."""
-    rough = squared(query[None], vectors)[0]
-    rows = np.arange(len(rough)) if len(rough) <= k else np.flatnonzero(rough <= np.partition(rough, k - 1)[k - 1] + 1e-9 * (1 + abs(rough).max()))
-    exact = np.sqrt(((vectors[rows] - query) ** 2).sum(1))
-    order = np.lexsort((ids[rows], exact))[:k]
-    return rows[order], exact[order]
+def closest(queries: np.ndarray, vectors: np.ndarray, most: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers of queries and vectors, and their exact distances: at least the k nearest of each query that lie within ``most``."""
+    for start in range(0, len(queries), SLICE_ROWS):
+        own, within = queries[start : start + SLICE_ROWS], most[start : start + SLICE_ROWS] ** 2
+        rough = squared(own, vectors)
+        if k < len(vectors):
+            within = np.minimum(within, np.partition(rough, k - 1, axis=1)[:, k - 1])
+        query, vector = np.nonzero(rough <= (within + 1e-9 * (1 + np.abs(rough).max(1)))[:, None])
+        yield start + query, vector, np.sqrt(((own[query] - vectors[vector]) ** 2).sum(1))
 
 
 def usable(vector: Column) -> Column:
@@ -134,52 +141,60 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     # Calibration: how far down each query's list of leaves do its true neighbours lie?
     probes = drawn(CALIBRATION_ROWS, 2).select("vec_id", "embedding").collect()
 
+    asked = matrix(probe["embedding"] for probe in probes)
+    names = np.array([probe["vec_id"] for probe in probes])
+
     def brute_force(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                ids, stack = batch.vec_id.to_numpy(), matrix(batch.embedding)
-                for probe in probes:
-                    found, score = nearest(np.array(probe["embedding"], "f8"), stack, ids, k + 1)
-                    yield pd.DataFrame({"query": probe["vec_id"], "vec_id": ids[found], "score": score, "leaf": batch.leaf.to_numpy()[found]})
+            if len(batch) and len(asked):
+                for query, found, score in closest(asked, matrix(batch.embedding), np.full(len(asked), np.inf), k + 1):
+                    yield pd.DataFrame({"query": names[query], "vec_id": batch.vec_id.to_numpy()[found], "score": score, "leaf": batch.leaf.to_numpy()[found]})
 
     truth = top(filed.mapInPandas(brute_force, result + ", leaf bigint").where("query != vec_id"), k).select("query", "leaf").toPandas()
     depth = []
-    for probe in probes:
-        order = {leaf: n for n, leaf in enumerate(tree.leaves(np.array(probe["embedding"], "f8")), 1)}
-        depth += [order[leaf] for leaf in truth.leaf[truth["query"] == probe["vec_id"]]]
+    for name, distances in zip(names, squared(asked, tree.centres).tolist() if probes else [], strict=True):
+        order = {leaf: n for n, leaf in enumerate(tree.leaves(distances), 1)}
+        depth += [order[leaf] for leaf in truth.leaf[truth["query"] == name]]
     visits = int(np.quantile(depth, RECALL, method="higher")) if depth else len(tree.centres)
 
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
     parts = {leaf: -(-n // GROUP_ROWS) for leaf, n in sizes.items()}
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each query once for every group of the leaves that it visits."""
+        """Each query once for every group of the leaves that it visits; ``first`` are those that hold k others for sure."""
         for batch in batches:
-            for query, embedding in zip(batch["query"], batch.embedding, strict=True):
-                seen, held, groups = 0, 0, []
-                for leaf in tree.leaves(np.array(embedding, "f8")):
+            rows = []
+            for n, distances in enumerate(squared(matrix(batch.embedding), tree.centres).tolist() if len(batch) else []):
+                seen = held = 0
+                for leaf in tree.leaves(distances):
                     if seen >= visits and held > k:
                         break
+                    rows += [(n, leaf, part, held <= k) for part in range(parts.get(leaf, 0))]
                     seen, held = seen + 1, held + sizes.get(leaf, 0)
-                    groups += [(leaf, part) for part in range(parts.get(leaf, 0))]
-                yield pd.DataFrame({"query": query, "embedding": [embedding] * len(groups), "leaf": [g[0] for g in groups], "part": [g[1] for g in groups]})
+            n, leaf, part, first = np.array(rows, "i8").reshape(-1, 4).T
+            yield batch.iloc[n].assign(leaf=leaf, part=part, first=first == 1)
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query": [], "vec_id": [], "score": []})]
         if len(asked) and len(held):
-            ids, stack = held.vec_id.to_numpy(), matrix(held.embedding)
-            for query, embedding in zip(asked["query"], asked.embedding, strict=True):
-                found, score = nearest(np.array(embedding, "f8"), stack, ids, k + 1)
-                out.append(pd.DataFrame({"query": query, "vec_id": ids[found], "score": score}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+            for query, found, score in closest(matrix(asked.embedding), matrix(held.embedding), asked.most.to_numpy(), k + 1):
+                out.append(pd.DataFrame({"query": asked["query"].to_numpy()[query], "vec_id": held.vec_id.to_numpy()[found], "score": score}))
+        return pd.concat(out[1:] or out)
 
     asking = rows.where("asks").select("vec_id", "embedding")
     distinct = asking.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    routed = distinct.mapInPandas(route, "query bigint, embedding array<float>, leaf bigint, part bigint")
+    blocks = max(1, -(-asking.count() // QUERY_ROWS))
+    block = F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")
+    routed = distinct.select("query", "embedding", block).mapInPandas(route, "query bigint, embedding array<float>, block bigint, leaf bigint, part bigint, first boolean")
     part_of = F.create_map(*[F.lit(x) for item in parts.items() if item[1] > 1 for x in item]) if max(parts.values()) > 1 else F.create_map(F.lit(-1), F.lit(1))
     grouped = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.coalesce(part_of[F.col("leaf")], F.lit(1)).cast("bigint")))
-    compared = routed.groupBy("leaf", "part").cogroup(grouped.groupBy("leaf", "part")).applyInPandas(compare, result)
-    found = top(compared, k + 1).select("query", "vec_id", "score")
+    grouped = grouped.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    group = ["leaf", "part", "block"]
+    visit = lambda asked: asked.groupBy(*group).cogroup(grouped.groupBy(*group)).applyInPandas(compare, result)
+    near = top(visit(routed.where("first").withColumn("most", F.lit(float("inf")))), k + 1).checkpoint()
+    reach = near.groupBy("query").agg(F.when(F.count("*") > k, F.max("score")).otherwise(float("inf")).alias("most"))
+    further = visit(routed.where("not first").join(reach, "query"))
+    found = top(near.select("query", "vec_id", "score").union(further), k + 1).select("query", "vec_id", "score")
     # Equal queries share an answer; each then leaves itself out.
     names = asking.join(distinct, "embedding").select("query", F.col("vec_id").alias("query_id"))
     own = found.join(names, "query").where("query_id != vec_id")
