@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelscope.llm.blobs import pack_ints, unpack_ints
-from reelscope.llm.byte_bpe import WHITE
+from reelscope.llm.byte_bpe import WHITE, blocks_of
 
 CONTEXTS = (512, 1024, 2048, 4096)
 END_ID = 2
@@ -34,6 +34,7 @@ END_ID = 2
 STEP_WINDOWS = 64
 #: Words that a task remembers before it starts anew.
 KNOWN_WORDS = 400_000
+BLOCK_BYTES = 2_000_000
 END = b"\xff"
 NOT_SPACE = re.compile(f"[^{WHITE}]+")
 CONTROL = re.compile("[\x1c-\x1f]")
@@ -86,25 +87,29 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     """Pieces of at most the longest context: id column, ``start``, ``length``, ``ids``, ``doc_tokens``.
 
     ``tokenizer`` is the JSON of the tokenizer. Each document ends with END_ID, so
-    a null or empty text still has one piece of that id.
+    a null or empty text still has one piece of that id. The ids are stored and
+    shuffled in the compact form of ``blobs.pack_ints``. Rows that repeat an id
+    are documents of their own.
     """
     longest = CONTEXTS[-1]
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer)
-        end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
-            encoded = [known.encode(text.as_py()) + end for text in batch.column(1)]
-            pieces = [(n, at, min(longest, len(ids) // 4 - at), len(ids) // 4) for n, ids in enumerate(encoded) for at in range(0, len(ids) // 4, longest)]
-            rows, start, length, doc_tokens = np.array(pieces, "i8").reshape(-1, 4).T
-            # The pieces follow each other as the documents do, so their ids are the documents' ids in a row.
-            ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
-            ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(start), pa.array(length), ids, pa.array(doc_tokens)], [id_col, "start", "length", "ids", "doc_tokens"])
-
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, f"`{id_col}` {id_type}, start bigint, length bigint, ids array<int>, doc_tokens bigint")
+        try:
+            for ids, texts in blocks_of(batches, BLOCK_BYTES):
+                pieces = []
+                for n, text in enumerate(texts):
+                    encoded = np.append(np.frombuffer(known.encode(text), "<u4"), np.uint32(END_ID))
+                    pieces += [(n, at, len(part := encoded[at : at + longest]), pack_ints(part), len(encoded)) for at in range(0, len(encoded), longest)]
+                rows, *columns = map(pa.array, zip(*pieces, strict=True))
+                yield pa.RecordBatch.from_arrays([ids.take(rows), *columns], ["id", "start", "length", "ids", "doc_tokens"])
+        finally:
+            # The worker process may outlive its task.
+            known.clear()
+
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return texts.mapInArrow(cut, f"id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint").withColumnRenamed("id", id_col)
 
 
 def plan_windows(counts: dict[int, int]) -> list[tuple[list[tuple[int, int]], int]]:
@@ -153,7 +158,7 @@ def plan_windows(counts: dict[int, int]) -> list[tuple[list[tuple[int, int]], in
 
 
 def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """All columns of the pieces plus ``sequence_id``, ``offset`` and ``step_id``.
+    """All columns of the pieces plus ``sequence_id``, ``offset`` and ``step_id``; ``ids`` as a list of integers.
 
     The pieces of a sequence follow each other without a gap from offset 0. Steps
     take sequences in turn, so that each gets the same mixture of windows.
@@ -161,13 +166,7 @@ def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     at = pieces.columns.index("ids")
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array((pack_ints(x.values.to_numpy()) for x in batch.column(at)), pa.binary())
-            yield batch.set_column(at, "ids", ids)
-
-    # The ids are stored and shuffled in a compact form.
-    pieces = pieces.mapInArrow(compress, columns.replace("`ids` array<int>", "`ids` binary")).checkpoint()
+    pieces = pieces.checkpoint()
     kinds = plan_windows({r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()})
     places, used, first = [], {}, 0
     for window, times in kinds:
@@ -202,4 +201,4 @@ def pack(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
             batch = batch.set_column(at, "ids", pa.ListArray.from_arrays(ends, pa.array(flat.view("i4"))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], [*batch.schema.names[:-1], "sequence_id", "offset", "step_id"])
 
-    return ranked.mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint, step_id bigint")
+    return ranked.mapInArrow(place, f"{columns.replace('`ids` binary', '`ids` array<int>')}, sequence_id bigint, offset bigint, step_id bigint")
