@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.blobs import pack_bytes, unpack_bytes
+from reelscope.llm.byte_bpe import blocks_of
 from reelscope.llm.components import connected_components
 from reelscope.llm.words import FACTORS, combine, grouped, hash_words, window_hashes
 
@@ -33,6 +34,10 @@ GROUP_ROWS = 20_000
 FAN_OUT = 8
 #: Stored sets keep the upper 40 bits of each hash.
 BYTES = 5
+#: Texts whose words are held at a time.
+BLOCK_BYTES = 2_000_000
+#: Bitmaps hold the hashes whose upper bits, so many of them, are zero.
+SAMPLED_BITS = 2
 DROPPED = np.uint64(64 - 8 * BYTES)
 
 
@@ -64,8 +69,13 @@ def unpack_set(blob: bytes) -> np.ndarray:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """One bit for each hash, in a power of two of bits that is at least twice their number."""
-    width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    """One bit for each hash of a fixed quarter of all hashes, in a power of two of bits that is at least twice their number.
+
+    Hashes outside that quarter count as possibly shared, so the bounds hold; two
+    unlike sets differ enough within it.
+    """
+    hashes = hashes[hashes >> np.uint64(64 - SAMPLED_BITS) == 0]
+    width = max(64, 1 << (2 * len(hashes)).bit_length())
     bits = np.zeros(width, "u1")
     bits[hashes & np.uint64(width - 1)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -101,7 +111,7 @@ class Node:
         return bits
 
     def excess_at(self, width: int) -> int:
-        """At most so many hashes of a set share their bit with another one of it."""
+        """At most so many hashes of a set have no bit of their own."""
         if width == self.width:
             return self.excess
         return self.high if self.below else self.high - self.folded(width).bit_count()
@@ -161,20 +171,18 @@ def in_parts(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_pieces", pieces).withColumn("part", F.explode(others)).drop("_pieces")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """One row per document: the id column, ``n_shingles`` and ``component_id``.
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Documents are linked when the intersection of their sets of ``shingle`` words is
-    at least ``percent`` per cent of the union; the component is the smallest id reachable over links.
-    A null or empty text has no shingles and is linked with nothing. Equal sets,
-    repeated rows among them, are compared once.
-    """
+
+def linked_rows(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
+    """One row per document: its ``id``, ``text_key``, ``size`` (of its set) and ``component`` (null without a set)."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1).to_pylist(), shingle))
+            sets = [s for _, texts in blocks_of(iter([batch]), BLOCK_BYTES) for s in shingle_sets(texts, shingle)]
             keys = [int(np.bitwise_xor.reduce(combine(s, FACTORS[:1])).view("i8")) if len(s) else None for s in sets]
             # A shingle that is common in all documents is so in one of the batches.
             once = dict(zip(keys, sets, strict=True)).values()
@@ -191,12 +199,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 pa.ListArray.from_arrays(places, frequent),
             ]
             row += len(sets)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, "row", "set_key", "size", "shingles", "bits", "frequent"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["id", "text_key", "row", "set_key", "size", "shingles", "bits", "frequent"])
 
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), text_key(F.col(text_col)).alias("text_key"))
     sets = texts.mapInArrow(
         measure,
-        f"`{id_col}` {id_type}, row bigint, set_key bigint, size bigint, shingles binary, bits binary, frequent array<struct<shingle: bigint, sets: bigint>>",
+        f"id {id_type}, text_key bigint, row bigint, set_key bigint, size bigint, shingles binary, bits binary, frequent array<struct<shingle: bigint, sets: bigint>>",
     ).checkpoint()
     filled = sets.where("size > 0")
     chosen = filled.groupBy("set_key").agg(F.min("row").alias("row"))
@@ -256,13 +264,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .mapInArrow(join_sets, "a bigint, b bigint")
     )
     linked = connected_components(links).withColumnRenamed("node", "set_key")
-    named = sets.select(id_col, "set_key", "size").join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    smallest = named.where("component is not null").groupBy("component").agg(F.min(id_col).alias("component_id"))
-    return named.join(smallest, "component", "left").select(id_col, F.col("size").alias("n_shingles"), F.coalesce("component_id", id_col).alias("component_id"))
+    return sets.join(linked, "set_key", "left").select("id", "text_key", "size", F.coalesce("component", "set_key").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """One row per document: the id column, ``n_shingles`` and ``component_id``.
+
+    Documents are linked when the intersection of their sets of ``shingle`` words is
+    at least ``percent`` per cent of the union; the component is the smallest id reachable over links.
+    A null or empty text has no shingles and is linked with nothing. Equal sets,
+    repeated rows among them, are compared once. Rows that share an id are documents of their own.
+    """
+    rows = linked_rows(docs, id_col, text_col, shingle, percent)
+    smallest = rows.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
+    found = rows.join(smallest, "component", "left")
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents without those linked to one with a smaller id, all columns kept."""
-    found = near_duplicates(docs, id_col, text_col, shingle, percent)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(extra, id_col, "left_anti")
+    """The documents with one of each group of linked ones, all columns kept.
+
+    The one with the smallest id stays; a null id comes last. A row is told by
+    both its id and its text, so rows that repeat both stay or go together, and
+    others with the same id are not touched. Texts without words all stay.
+    """
+    place = F.struct(F.col("id").isNull(), "id", "text_key")
+    rows = linked_rows(docs, id_col, text_col, shingle, percent).where("component is not null").withColumn("place", place)
+    first = rows.groupBy("component").agg(F.min("place").alias("first"))
+    extra = rows.join(first, "component").where(~F.col("place").eqNullSafe(F.col("first"))).select("id", "text_key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), text_key(F.col(text_col)).alias("own_key"))
+    same = keyed["own_id"].eqNullSafe(extra["id"]) & (keyed["own_key"] == extra["text_key"])
+    return keyed.join(extra, same, "left_anti").select("row.*")

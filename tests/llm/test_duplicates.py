@@ -142,3 +142,13 @@ def test_empty_tables(spark):
     nothing = frame(spark, [(1, "x")]).where("false")
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, passages.remove_repeats, line_dedup.repeated_lines):
         assert job(nothing).count() == 0
+
+
+def test_near_copies_are_told_by_id_and_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text), (5, text + " more"), (5, "a text of its own"), (None, text + " other"), (None, "another text"), (7, None), (7, ""), (8, text + " last")]
+    kept = near_dedup.drop_near_duplicates(frame(spark, rows))
+    assert kept.columns == frame(spark, rows).columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len([t for _, t in found if t and t.startswith("w0")]) == 1
+    assert sorted(map(str, (x for x in found if not (x[1] or "").startswith("w0")))) == sorted(map(str, [rows[2], rows[4], rows[5], rows[6]]))
