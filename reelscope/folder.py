@@ -7,12 +7,16 @@ DataFrame without running it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import dedupe
+from reelscope.plans import activity as AC
 from reelscope.plans import approx as AP
 from reelscope.plans import catalog as CT
 from reelscope.plans import feeds as FD
+from reelscope.plans import history as HI
 from reelscope.plans import models as ML
 from reelscope.plans import months as MO
 from reelscope.plans import quality as QA
@@ -21,6 +25,7 @@ from reelscope.plans import reports as RP
 from reelscope.plans import reviews as RV
 from reelscope.plans import similarity as SM
 from reelscope.plans import words as WD
+from reelscope.session import scratch_path
 from reelscope.sources.tables import Tables, read_in_arrival_order
 
 
@@ -411,3 +416,18 @@ def review_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_words(spark: SparkSession, folder: str) -> DataFrame:
     return ML.topic_words(cleaned_reviews(spark, folder))
+
+
+def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return HI.rating_history_features(Tables(spark, folder).ratings())
+
+
+def movie_rating_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return HI.movie_rating_shifts(Tables(spark, folder).ratings())
+
+
+def rolling_active_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """The days' summaries are stored below the checkpoint folder, and the answer comes from them."""
+    stored = scratch_path(spark, f"daily-raters-{uuid.uuid4().hex}")
+    AC.daily_raters(Tables(spark, folder).ratings()).write.parquet(stored)
+    return AC.rolling_active_raters(spark.read.parquet(stored))

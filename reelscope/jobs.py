@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelscope.plans import feeds, quality, reports, reviews
 from reelscope.sources import text_files as TF
-from reelscope.sources.snapshot_table import SnapshotTable
+from reelscope.sources.batches import append_batch, read_batches
 from reelscope.sources.tables import Tables
 from reelscope.session import build_session
 from reelscope.streaming import ratings as stream_ratings
@@ -183,28 +183,30 @@ def top_words_by_category_job(spark: SparkSession, cleaned_path: str, out: str,
     TF.write_delimited(top, out, order=["category", F.desc("freq"), "word"])
 
 
+MOVIE_TOTALS_SCHEMA = "movie_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE, batch STRING"
+
+
 def merge_rating_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: str) -> bool:
     """Merge one batch of ratings into the per-movie totals table at ``table_path``.
 
-    Adds the batch's count and sum per movie to existing rows and inserts new
-    movies. The batch id is recorded with the commit, so merging the same
-    batch again changes nothing; merges commute, so batch order does not
-    matter. Returns whether the batch was merged.
+    The batch's count and sum per movie are added to what earlier batches hold.
+    They lie in a folder named by the batch's id, so merging the same batch again
+    changes nothing, and batch order does not matter. Returns whether the batch was new.
     """
+    known = read_batches(spark, table_path, MOVIE_TOTALS_SCHEMA).where(F.col("batch") == batch_id).head(1)
     totals = batch.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.count("rating").alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
-    return SnapshotTable(spark, table_path).merge_add(totals, ["movie_id"], ["n_ratings", "sum_rating"], batch_id)
+    # Written in any case: the batch may have been cut off half-way. Readers take each of its rows once.
+    append_batch(totals, table_path, batch_id)
+    return not known
 
 
 def movie_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """``movie_id, n_ratings, sum_rating, avg_rating`` from a totals table."""
-    current = SnapshotTable(spark, table_path).read()
-    if current is None:
-        return spark.createDataFrame([], "movie_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE, avg_rating DOUBLE")
-    return current.select(
-        "movie_id", "n_ratings", "sum_rating", F.try_divide(F.col("sum_rating"), F.col("n_ratings")).alias("avg_rating")
-    )
+    once = read_batches(spark, table_path, MOVIE_TOTALS_SCHEMA).groupBy("movie_id", "batch").agg(F.max(F.struct("n_ratings", "sum_rating")).alias("row"))
+    totals = once.groupBy("movie_id").agg(F.sum("row.n_ratings").alias("n_ratings"), F.sum("row.sum_rating").alias("sum_rating"))
+    return totals.withColumn("avg_rating", F.col("sum_rating") / F.col("n_ratings"))
 
 
 def upsert_movie_stats_job(spark: SparkSession, ratings_path: str, table_path: str, batch_id: str) -> None:

@@ -77,8 +77,8 @@ def write_cleaned(cleaned: DataFrame, path: str) -> None:
 
 
 def read_cleaned(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Cleaned rows back from unquoted semicolon text: words split at ',', empty fields null."""
-    raw = spark.read.csv(_paths(paths), schema=CLEANED_TEXT_SCHEMA, sep=";", quote="", header=False, mode="FAILFAST")
+    """Cleaned rows back from unquoted semicolon text: words split at ',', empty and missing fields null."""
+    raw = spark.read.csv(_paths(paths), schema=CLEANED_TEXT_SCHEMA, sep=";", quote="", header=False, mode="PERMISSIVE")
     return raw.select(
         "id",
         F.split(F.col("words"), ",").alias("words"),

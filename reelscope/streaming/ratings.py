@@ -41,12 +41,12 @@ def run_movie_stats(
     Processes every file available now and stops, or with ``every`` keeps
     running on that interval and returns the running query.
     """
-    return run_upserts(movie_totals(rating_stream(spark, source, max_files_per_trigger)), ["movie_id"], checkpoint, output, every)
+    return run_upserts(movie_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
 
 
 def movie_stats(spark: SparkSession, output: str) -> DataFrame:
     """``movie_id, n_ratings, avg_rating`` from the per-movie totals table."""
-    totals = read_table(spark, output, MOVIE_TOTALS_SCHEMA)
+    totals = read_table(spark, output, MOVIE_TOTALS_SCHEMA, ["movie_id"])
     return totals.select("movie_id", "n_ratings", mean_of("sum_rating", "n_ratings").alias("avg_rating"))
 
 
@@ -64,10 +64,10 @@ def day_totals(stream: DataFrame) -> DataFrame:
 def run_daily_rating_counts(
     spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> StreamingQuery | None:
-    return run_upserts(day_totals(rating_stream(spark, source, max_files_per_trigger)), ["day"], checkpoint, output, every)
+    return run_upserts(day_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
 
 
 def daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
     """``day, n_rows, n_ratings, avg_rating`` from the per-day totals table."""
-    totals = read_table(spark, output, DAY_TOTALS_SCHEMA)
+    totals = read_table(spark, output, DAY_TOTALS_SCHEMA, ["day"])
     return totals.select("day", "n_rows", "n_ratings", mean_of("sum_rating", "n_ratings").alias("avg_rating"))

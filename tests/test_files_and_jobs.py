@@ -170,6 +170,13 @@ def test_cleaned_text_round_trip(spark):
     assert_same_rows(back.toPandas(), cleaned.toPandas())
 
 
+def test_short_cleaned_lines_read_as_nulls(spark):
+    path = write(os.path.join(tempfile.mkdtemp(), "cleaned.txt"), "1;good,room;GENERAL;HOTEL;positive\n2;bad\n3;fine;;HOTEL\n")
+    assert sorted(tuple(r) for r in TF.read_cleaned(spark, path).collect()) == [
+        ("1", ["good", "room"], "GENERAL", "HOTEL", "positive"), ("2", ["bad"], None, None, None), ("3", ["fine"], None, "HOTEL", None),
+    ]
+
+
 def test_upsert_batches_commute_and_replays_are_skipped(spark):
     rows = [(1, 10, 4.0), (1, 11, 2.0), (2, 10, 5.0), (3, 12, None)]
     ratings = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 from reelscope import folder
 from reelscope.plans import ratings as R
 from reelscope.plans import reviews as RV
-from reelscope.sources.snapshot_table import SnapshotTable
-from reelscope.sources.tables import Tables
+from reelscope.sources.batches import append_batch, newest, read_batches
+from reelscope.sources.tables import ARRIVALS_SCHEMA, Tables
+from reelscope.streaming import arrivals as SA
 from reelscope.streaming import ratings as SR
 from reelscope.streaming import reviews as SV
 from tests.compare import assert_same_rows
@@ -100,40 +100,68 @@ def test_word_and_sentiment_count_streams_equal_batch(spark):
     assert_same_rows(top.toPandas(), RV.top_words(cleaned).toPandas())
 
 
-def test_replayed_batch_is_skipped(spark):
-    table = SnapshotTable(spark, os.path.join(tempfile.mkdtemp(), "totals"))
-    batch = spark.createDataFrame([(1, 2, 7.0), (2, 1, 4.0)], "movie_id BIGINT, n BIGINT, s DOUBLE")
-    assert table.merge_add(batch, ["movie_id"], ["n", "s"], "b1")
-    assert not table.merge_add(batch, ["movie_id"], ["n", "s"], "b1")
-    assert table.merge_add(batch, ["movie_id"], ["n", "s"], "b2")
-    rows = sorted(tuple(r) for r in table.read().collect())
-    assert rows == [(1, 4, 14.0), (2, 2, 8.0)]
-
-
-def data_files(path: str) -> set[str]:
-    return set(glob.glob(f"{path}/data/*/*.parquet"))
-
-
-def test_a_small_batch_writes_only_its_own_rows(spark):
-    path = os.path.join(tempfile.mkdtemp(), "totals")
-    table = SnapshotTable(spark, path)
-    first = spark.range(1000).select(F.col("id").alias("movie_id"), F.lit(1).alias("n"))
-    assert table.merge_replace(first, ["movie_id"], "b1")
-    before = data_files(path)
-    assert table.merge_add(spark.createDataFrame([(5, 2), (None, 7)], "movie_id BIGINT, n INT"), ["movie_id"], ["n"], "b2")
-    assert table.merge_replace(spark.createDataFrame([(6, 9), (None, 8)], "movie_id BIGINT, n INT"), ["movie_id"], "b3")
-    written = data_files(path) - before
-    assert before <= data_files(path) and spark.read.parquet(*written).count() == 4
-    assert {r.movie_id: r.n for r in table.read().collect()} == dict.fromkeys(range(1000), 1) | {5: 3, 6: 9, None: 8}
-    assert table.read().count() == 1001 and table.read().columns == ["movie_id", "n"]
-
-
-def test_full_copies_keep_the_table_right(spark):
-    table = SnapshotTable(spark, os.path.join(tempfile.mkdtemp(), "totals"))
-    for i in range(5):
-        batch = spark.createDataFrame([(k, 1) for k in range(i, i + 3)], "movie_id BIGINT, n BIGINT")
-        assert table.merge_add(batch, ["movie_id"], ["n"], f"b{i}")
-    assert {r.movie_id: r.n for r in table.read().collect()} == {0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 5: 2, 6: 1}
+def test_newest_rows_of_replayed_and_later_batches(spark):
+    path, schema = os.path.join(tempfile.mkdtemp(), "totals"), "movie_id BIGINT, n BIGINT, batch BIGINT"
+    assert read_batches(spark, path, schema).count() == 0
+    first = spark.range(1000).select(F.col("id").alias("movie_id"), F.lit(1).cast("bigint").alias("n"))
+    later = spark.createDataFrame([(5, 3), (None, 7)], "movie_id BIGINT, n BIGINT")
+    last = spark.createDataFrame([(6, 9), (None, 8)], "movie_id BIGINT, n BIGINT")
+    # Batch 9 comes before batch 10, as numbers do, and is replayed after it.
+    for rows, batch in ((first, 0), (later, 9), (last, 10), (later, 9)):
+        append_batch(rows, path, batch)
+    found = newest(read_batches(spark, path, schema), ["movie_id"])
+    assert found.columns == ["movie_id", "n"]
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == 1001 and dict(rows) == dict.fromkeys(range(1000), 1) | {5: 3, 6: 9, None: 8}
+    assert spark.read.parquet(f"{path}/batch=10").count() == 2
+
+
+def arrivals_of(spark):
+    day = 86_400
+    rows = [
+        (1, 7, 10, 4.0, 0), (2, 7, 11, 3.0, day - 1), (3, 7, 10, 4.0, 0), (4, 7, 12, None, 2 * day), (5, 8, 10, 4.5, 5), (6, 8, 10, 4.5, 5 + day),
+        (7, 8, 99, 5.0, 4 + 2 * day), (8, 7, 10, 2.0, 4 * day), (9, 7, 13, 0.7, 3 * day), (10, None, 10, 4.0, 1), (11, 7, 12, None, 2 * day),
+        (12, 7, 14, 1.0, 2 * day - 2),
+    ]
+    return spark.createDataFrame([(n, 1000 + n, u, m, r, t, 1) for n, u, m, r, t in rows], ARRIVALS_SCHEMA)
+
+
+def test_visits_are_corrected_by_late_ratings(spark):
+    output = stream_twice(spark, arrivals_of(spark), lambda s, c, o: SA.run_visits(spark, s, c, o, max_files_per_trigger=1), tempfile.mkdtemp())
+    day = 86_400
+    found = {tuple(r) for r in SA.rater_visits(spark, output).collect()}
+    # The last arrival of rater 7 lies less than a day after the second one; the next rating follows more than a day later.
+    assert found == {(7, 0, 2 * day - 2, 3), (7, 3 * day, 3 * day, 1), (7, 4 * day, 4 * day, 1), (8, 5, 5, 1), (8, 5 + day, 4 + 2 * day, 2), (None, 1, 1, 1)}
+
+
+def test_intake_takes_each_rating_once(spark):
+    movies = spark.createDataFrame([(m,) for m in (10, 10, 11, 12, 13)], "movie_id BIGINT")
+    users = spark.createDataFrame([(7,), (8,), (8,)], "user_id BIGINT")
+    run = lambda s, c, o: SA.run_intake(spark, s, movies, users, c, o, max_files_per_trigger=1)
+    output = stream_twice(spark, arrivals_of(spark), run, tempfile.mkdtemp())
+    found = {r.arrival_no: (r.received_ts, r.n_received, r.valid) for r in SA.rating_intake(spark, output).collect()}
+    assert found == {
+        1: (1001, 2, True), 2: (1002, 1, True), 4: (1004, 2, False), 5: (1005, 1, True), 6: (1006, 1, True), 7: (1007, 1, False),
+        8: (1008, 1, True), 9: (1009, 1, False), 10: (1010, 1, False), 12: (1012, 1, False),
+    }
+    assert spark.read.parquet(f"{output}/target=quarantine").select("arrival_no").distinct().count() == 5
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_live_feed_streams_equal_batch(spark, which):
+    t = Tables(spark, table_folder(which))
+    arrivals = t.rating_arrivals()
+    intake = stream_twice(spark, arrivals, lambda s, c, o: SA.run_intake(spark, s, t.movies(), t.users(), c, o), tempfile.mkdtemp())
+    rows = SA.rating_intake(spark, intake)
+    assert rows.agg(F.sum("n_received")).first()[0] == arrivals.count()
+    assert rows.count() == arrivals.select("user_id", "movie_id", "rating", "ts", "shard").distinct().count()
+    visits = stream_twice(spark, arrivals, lambda s, c, o: SA.run_visits(spark, s, c, o), tempfile.mkdtemp())
+    expected = []
+    known = arrivals.where("rating IS NOT NULL").toPandas().sort_values(["user_id", "ts"])
+    for user, own in known.groupby("user_id"):
+        visit = (own.ts.diff() >= 86_400).cumsum()
+        expected += [(user, v.ts.min(), v.ts.max(), v.movie_id.nunique()) for _, v in own.groupby(visit)]
+    assert sorted(map(tuple, SA.rater_visits(spark, visits).collect())) == sorted(expected)
 
 
 def test_a_continuous_query_keeps_the_table_current(spark):
