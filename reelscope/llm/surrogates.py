@@ -23,7 +23,14 @@ TITLE = f"(?:{'|'.join(TITLES.values())})"
 #: One title or several, as in Frau Dr.
 BEFORE_NAME = rf"{TITLE}(?:\.? {TITLE})*\.? "
 PARTICLE = "(?:von|vom|van|der|den|de|del|della|di|da|do|dos|das|du|la|le|zu|zum|zur|ten|ter|bin|ibn|bint|al|el|af|av|y)"
-WORD = r"\p{Lu}[\p{L}'’-]+"
+#: Capitalised words that follow a name but belong to the next clause.
+NOT_NAMES = (
+    "A|An|And|As|At|But|By|For|From|He|Her|His|I|If|In|It|Later|My|No|Not|Now|On|Or|She|So|That|The|Then|They|This|To|Today|Tomorrow|We|When|With|Yes|Yesterday|You|"
+    "Aber|Am|Auf|Das|Dann|Der|Die|Er|Es|Gestern|Heute|Ich|Im|Sie|Und|Wir|El|Ella|En|Hoy|Los|Pero|Un|Una|Y|Elle|Et|Hier|Il|Je|Les|Mais|Nous|"
+    "В|Вчера|И|Мы|На|Но|Он|Она|Потом|Сегодня|Я"
+)
+#: A capitalised word of a name, without the ending of a possessive.
+WORD = rf"(?!(?:{NOT_NAMES})(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?!s(?!\p{{L}}))\p{{L}})+"
 #: Given names by gender and script, and the syllables and endings of surnames.
 GIVEN = {
     "f": "Anna Clara Emma Helen Irene Julia Laura Maria Nora Olivia Paula Rosa Sofia Teresa Vera Wanda",
@@ -47,10 +54,13 @@ COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What a mention of each kind looks like. Alternatives are tried in this order, each from the start of a word or number.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+    "ip6": r"(?<![\w:])(?=[^\s]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "ip": r"(?<![\d.])(?<![Vv]ersion )(?<![Rr]elease )(?<!\b[Vv])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+    "iban": r"(?<![A-Za-z\d])[A-Z]{2}\d{2}(?:(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?|(?: ?\d{4}){2} ?\d{3})(?![A-Za-z\d])",
+    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{3,4}(?!\d)",
     "phone": f"(?:{TEN_DIGITS}|{INTERNATIONAL}|{PAIRS}|{AREA_CODE})",
-    "name": rf"(?<!\p{{L}}){BEFORE_NAME}(?:(?:\p{{Lu}}\.?|{PARTICLE}|{WORD}) )*{WORD}",
+    "name": rf"(?<!\p{{L}}){BEFORE_NAME}(?:(?:\p{{Lu}}\.|\p{{Lu}}(?= \p{{Lu}})|{PARTICLE}|{WORD}) )*{WORD}",
 }
 ANY = "|".join(PATTERNS.values())
 PHONE_DIGITS = 10
@@ -60,7 +70,7 @@ DRAWN_DIGITS = 7
 
 def kind_of(mention: Column) -> Column:
     kind = F.lit("name")
-    for name in ("phone", "card", "ip", "email"):
+    for name in ("phone", "card", "ssn", "iban", "ip", "ip6", "email"):
         kind = F.when(F.rlike(mention, F.lit(f"^(?:{PATTERNS[name]})$")), name).otherwise(kind)
     return kind
 
@@ -102,7 +112,7 @@ def entities_of(mention: Column, kind: Column) -> Column:
     surname = F.when(is_feminine(mention) & (script == "c"), F.regexp_replace(F.element_at(words, -1), f"{FEMININE}$", "")).otherwise(F.element_at(words, -1))
     entity = lambda part, value: F.struct(part.alias("part"), value.alias("entity"))
     last = entity(F.lit("surname"), F.concat(script, F.lit(":"), surname))
-    plain = F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention).when(kind == "card", digits_of(mention)).otherwise(national_number(mention))
+    plain = F.when(kind.isin("email", "ip6"), F.lower(mention)).when(kind == "ip", mention).when(kind.isin("card", "iban", "ssn"), digits_of(mention)).otherwise(national_number(mention))
     others = F.transform(
         F.slice(written, F.lit(1), F.size(written) - 1),
         lambda w: entity(F.when(F.rlike(w, F.lit(r"^\p{Ll}")), "particle").otherwise("given"), F.concat(form, F.lit(":"), F.lower(F.regexp_replace(w, r"\.$", "")))),
@@ -148,7 +158,8 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
     return (
         F.when(kind == "email", F.concat(spelled, more, F.lit("@example.org")))
         .when(kind == "ip", octets)
-        .when(kind == "card", F.concat(F.left(entity, F.lit(1)), F.substring(numbers, F.lit(1), F.length(entity) - 1)))
+        .when(kind == "ip6", F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, 1 + 4 * n, 4) for n in range(6))))
+        .when(kind.isin("card", "iban", "ssn"), F.concat(F.left(entity, F.lit(1)), F.substring(numbers, F.lit(1), F.length(entity) - 1)))
         .when(kind == "phone", F.concat(F.left(entity, F.length(entity) - DRAWN_DIGITS), F.substring(numbers, F.lit(1), F.least(F.length(entity), F.lit(DRAWN_DIGITS)))))
         .otherwise(name)
     )
@@ -172,7 +183,7 @@ def in_format(mention: Column, kind: Column, parts: Column) -> Column:
     )
     name = F.concat(F.array_join(words, " "), F.when(is_feminine(mention) & is_cyrillic(mention), FEMININE).otherwise(""))
     titled = F.concat(F.regexp_extract(mention, f"^{BEFORE_NAME}", 0), cased(name_of(mention), name))
-    return F.when(kind.isin("card", "phone"), filled).when(kind == "name", titled).when(kind == "email", cased(mention, surrogate)).otherwise(surrogate)
+    return F.when(kind.isin("card", "iban", "phone", "ssn"), filled).when(kind == "name", titled).when(kind == "email", cased(mention, surrogate)).otherwise(surrogate)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -192,37 +203,51 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = drawn.select("kind", "entity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
+def named_again(mention: Column, written: Column) -> Column:
+    """The words of a name that may stand alone later, as ``array<struct<word, surrogate>>``: no initials and particles."""
+    words = F.zip_with(F.split(name_of(mention), " "), F.split(name_of(written), " "), lambda word, new: F.struct(word.alias("word"), new.alias("surrogate")))
+    return F.filter(words, lambda w: F.rlike(w["word"], F.lit(r"^\p{Lu}.*\p{L}{2}")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """All rows and columns, the text with surrogates in place of personal data, plus ``n_replaced``.
 
-    Mail and IP addresses, card and telephone numbers, and names after a title are
-    found. Texts without any, null ones among them, stay as they are.
+    Mail and IP addresses, card, account, social security and telephone numbers, and
+    names after a title are found and counted. Where a text names such a person again without
+    a title, the names there are replaced too. Texts without any, null ones among them, stay as they are.
     """
-    text = F.col(text_col)
-    keyed = docs.withColumn("_key", F.xxhash64(text, *(c for c, kind in docs.dtypes if kind in ("bigint", "int", "string") and c != text_col)))
+    text = F.col("text")
+    own = F.xxhash64(F.col(f"`{text_col}`"), *(F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string") and c != text_col))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(f"`{text_col}`").alias("text"), own.alias("key"))
     mentions = (
         keyed.where(F.rlike(text, F.lit(ANY)))
-        .select("_key", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("mention"))
+        .select("key", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))).alias("mention"))
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
         .select("*", F.posexplode(entities_of(F.col("mention"), F.col("kind"))).alias("pos", "found"))
-        .select("_key", "mention", "kind", "pos", "found.*")
+        .select("key", "mention", "kind", "pos", "found.*")
         .where("part <> 'particle'")
         .checkpoint()
     )
     surrogates = assign_surrogates(mentions.select(F.col("part").alias("kind"), "entity").distinct(), key).withColumnRenamed("kind", "part")
     parts = F.map_from_entries(F.collect_list(F.struct("pos", "surrogate")))
     written = in_format(F.col("mention"), F.col("kind"), F.col("parts"))
+    again = F.when(F.col("kind") == "name", named_again(F.col("mention"), F.col("written")))
     by_text = (
         mentions.join(surrogates, ["part", "entity"])
-        .groupBy("_key", "mention", "kind").agg(parts.alias("parts"))
-        .select("_key", "mention", written.alias("written"))
-        .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written"))
+        .groupBy("key", "mention", "kind").agg(parts.alias("parts"))
+        .select("key", "mention", "kind", written.alias("written"))
+        .groupBy("key").agg(
+            F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("written"),
+            F.array_distinct(F.flatten(F.collect_list(again))).alias("names"),
+        )
     )
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    rebuilt = F.array_join(
-        F.zip_with(F.split(text, ANY, -1), found, lambda gap, m: F.concat(gap, F.coalesce(F.col("_written")[m], F.lit("")))), ""
-    )
-    columns = [F.when(F.col("_written").isNull(), text).otherwise(rebuilt).alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    count = F.when(F.col("_written").isNull(), 0).otherwise(F.size(found)).alias("n_replaced")
-    return keyed.join(by_text, "_key", "left").select(*columns, count)
+    rebuilt = F.array_join(F.zip_with(F.split(text, ANY, -1), found, lambda gap, m: F.concat(gap, F.coalesce(F.col("written")[m], F.lit("")))), "")
+    # No surrogate is the name of anyone else, so none is replaced twice.
+    whole_word = lambda word: F.concat(F.lit(r"(?<!\p{L})"), word, F.lit(r"(?!\p{L})"))
+    replaced = F.aggregate("names", rebuilt, lambda text, name: F.regexp_replace(text, whole_word(name["word"]), name["surrogate"]))
+    new = F.when(F.col("written").isNull(), text).otherwise(replaced)
+    columns = [(new if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
+    count = F.when(F.col("written").isNull(), 0).otherwise(F.size(found)).alias("n_replaced")
+    return keyed.join(by_text, "key", "left").select(*columns, count)
