@@ -67,7 +67,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Of rows that repeat both id and text, one stays.
     """
-    extra = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", full_hash(F.col(text_col)))
-    left = hashed.join(extra, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_anti")
-    return left.dropDuplicates([id_col, "_text_hash"]).select(*docs.columns)
+    extra = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("id"), "text_sha256")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), full_hash(F.col(text_col)).alias("own_hash"))
+    same = keyed["own_id"].eqNullSafe(extra["id"]) & (keyed["own_hash"] == extra["text_sha256"])
+    return keyed.join(extra, same, "left_anti").dropDuplicates(["own_id", "own_hash"]).select("row.*")

@@ -152,3 +152,27 @@ def test_near_copies_are_told_by_id_and_text(spark):
     found = [(r.doc_id, r.text) for r in kept.collect()]
     assert len([t for _, t in found if t and t.startswith("w0")]) == 1
     assert sorted(map(str, (x for x in found if not (x[1] or "").startswith("w0")))) == sorted(map(str, [rows[2], rows[4], rows[5], rows[6]]))
+
+
+def test_long_lines_are_compared_in_pieces(spark):
+    line = "".join(random.Random(8).choices("abcdefgh ", k=100_000))
+    rows = [(1, line), (2, line[:70_000] + line[70_001:]), (3, line[:20] + "x" + line[20:]), (4, line[:99_999] + "x"), (5, "x" + line[1:-1] + "x")]
+    for size in (126, 127, 128, 129, 130, 193):
+        rows += [(1000 * size, line[:size]), (1000 * size + 1, line[: size // 2] + line[size // 2 + 1 : size]), (1000 * size + 2, "x" + line[:size]), (1000 * size + 3, line[:size] + "x")]
+    found = {r.doc_id for r in line_dedup.repeated_lines(frame(spark, rows)).collect()}
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+        return len(b) - len(a) < 2 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+    assert found == {i for n, (i, a) in enumerate(rows) if any(near(a, b) for _, b in rows[:n])}
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    columns = "doc_id long, text string, _id string, _hash string, _lines string, _text_hash string, row string, id string, own_id string, lines string, text_key string"
+    docs = spark.createDataFrame([(i, t, *"abcdefghi") for i, t in ((1, "one line\ntwo"), (2, "one line\ntwo"), (3, "three"))], columns)
+    kept = [exact_dedup.drop_exact_duplicates(docs), near_dedup.drop_near_duplicates(docs), line_dedup.drop_lines(docs, line_dedup.repeated_lines(docs))]
+    for found in kept:
+        assert found.columns == docs.columns and {tuple(r)[2:] for r in found.collect()} == {tuple("abcdefghi")}
+    assert [found.count() for found in kept] == [2, 2, 3]
