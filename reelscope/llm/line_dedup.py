@@ -22,8 +22,7 @@ def half_keys(line: Column) -> Column:
     """The four ways in which a line can share a half with one of its length, one longer or one shorter.
 
     ``size`` is the shorter length of the two, ``half`` the hash of what must be
-    equal, ``start`` and ``count`` where the other part begins and how long it is, and
-    ``width`` the length of its pieces.
+    equal, ``start`` and ``count`` where the other part begins and how long it is.
     """
     length = F.length(line)
 
@@ -33,8 +32,7 @@ def half_keys(line: Column) -> Column:
         equal = F.substring(line, F.lit(1), middle) if side == 0 else F.substring(line, second + 1, length)
         start = middle + 1 if side == 0 else F.lit(1)
         count = length - middle if side == 0 else second
-        width = F.greatest(F.lit(PIECE_CHARS), F.sqrt(size).cast("int"))
-        return F.struct(F.xxhash64(size, F.lit(side), equal).alias("half"), start.alias("start"), count.alias("count"), width.alias("width"))
+        return F.struct(F.xxhash64(size, F.lit(side), equal).alias("half"), start.alias("start"), count.alias("count"), size.alias("size"))
 
     return F.array(*(way(length - shorter, side) for shorter in (0, 1) for side in (0, 1)))
 
@@ -88,7 +86,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A variant without its nth character meets variants without theirs there, and whole parts. Its key is made
     # from the piece that lost a character and from hashes of what lies before and after it, so that a long line's
     # variants don't each need the whole line. A whole part has a key for each place where the longer one's piece may lie.
-    part, width = F.substring(F.col("line"), F.col("way.start"), F.col("way.count")), F.col("way.width")
+    part, width = F.substring(F.col("line"), F.col("way.start"), F.col("way.count")), F.greatest(F.lit(PIECE_CHARS), F.sqrt("way.size").cast("int"))
     rest = lambda start: F.xxhash64(F.substring(F.col("part"), start, F.length("part")))
     pieces = F.transform(
         F.sequence(F.lit(0), F.floor(F.length("part") / width).cast("int")),
