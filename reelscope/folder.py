@@ -15,10 +15,12 @@ from reelscope.operators import dedupe
 from reelscope.plans import activity as AC
 from reelscope.plans import approx as AP
 from reelscope.plans import catalog as CT
+from reelscope.plans import compounds as CP
 from reelscope.plans import feeds as FD
 from reelscope.plans import history as HI
 from reelscope.plans import models as ML
 from reelscope.plans import months as MO
+from reelscope.plans import paths as PA
 from reelscope.plans import quality as QA
 from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
@@ -431,3 +433,12 @@ def rolling_active_raters(spark: SparkSession, folder: str) -> DataFrame:
     stored = scratch_path(spark, f"daily-raters-{uuid.uuid4().hex}")
     AC.daily_raters(Tables(spark, folder).ratings()).write.parquet(stored)
     return AC.rolling_active_raters(spark.read.parquet(stored))
+
+
+def genre_paths(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return PA.genre_paths(t.ratings(), t.movies())
+
+
+def join_compound_words(spark: SparkSession, folder: str) -> DataFrame:
+    return CP.join_compound_words(cleaned_reviews(spark, folder))

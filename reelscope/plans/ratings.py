@@ -348,8 +348,11 @@ best AS (SELECT * FROM report WHERE n_ratings >= 5 AND avg_rating > 0
 SELECT * FROM best WHERE title IS NOT NULL AND title <> ''
 """
 
+#: Ratings (rated) and the genre pieces of kept movies (movie_genre).
+GENRE_CTES = f"{KEPT_MOVIES_CTE}, {MOVIE_GENRE_CTE}, {RATED_CTE}"
+
 GENRE_RATING_REPORT_SQL = f"""
-WITH {KEPT_MOVIES_CTE}, {MOVIE_GENRE_CTE}, {RATED_CTE}
+WITH {GENRE_CTES}
 SELECT g.genre, sum(r.rating) / count(*) AS avg_rating, CAST(count(*) AS BIGINT) AS n_ratings
 FROM rated r JOIN movie_genre g ON r.movie_id = g.movie_id
 GROUP BY g.genre
