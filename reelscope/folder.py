@@ -26,6 +26,7 @@ from reelscope.plans import ratings as R
 from reelscope.plans import reports as RP
 from reelscope.plans import reviews as RV
 from reelscope.plans import similarity as SM
+from reelscope.plans import together as TG
 from reelscope.plans import words as WD
 from reelscope.session import scratch_path
 from reelscope.sources.tables import Tables, read_in_arrival_order
@@ -440,5 +441,13 @@ def genre_paths(spark: SparkSession, folder: str) -> DataFrame:
     return PA.genre_paths(t.ratings(), t.movies())
 
 
+def movie_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return TG.movie_bundles(Tables(spark, folder).ratings())
+
+
+def coordinated_raters(spark: SparkSession, folder: str) -> DataFrame:
+    return TG.coordinated_raters(Tables(spark, folder).ratings())
+
+
 def join_compound_words(spark: SparkSession, folder: str) -> DataFrame:
     return CP.join_compound_words(cleaned_reviews(spark, folder))
