@@ -76,11 +76,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of each kind of secret in every document, and where they are."""
+    """Where each document's secrets are, with counts and a digest of those that follow the general rules."""
     found = secret_scan.scan_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    general = [rule.kind for rule in secret_scan.GENERAL_RULES]
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    return found.select("doc_id", *(count(rule.kind) for rule in secret_scan.RULES), F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+    listed = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    digest = F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(general))).cast("binary"), 256)
+    return found.select("doc_id", *map(count, general), digest.alias("base_sha256"), listed("secrets").alias("spans"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,12 +27,22 @@ class Rule:
     least: int
 
 
-#: What counts as a secret, in the order in which equal starts are listed.
-RULES = (
+#: Assigned values, access keys and long hexadecimal strings.
+GENERAL_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: Secrets with a form of their own: key blocks, signed web tokens, providers' tokens, and passwords within addresses.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]+-){0,5}?[^-]*-----END [A-Z ]{0,30}PRIVATE KEY-----", 0, 0),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
+    Rule("provider", r"(xox[abprs]-|AIza|sk_live_|github_pat_|glpat-)[A-Za-z0-9_-]{16,}", 0, 0),
+    Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}", 0, 0),
+    Rule("address", r"://[^\s/:@]{1,200}:([^\s/:@]{1,200})@", 1, 1),
+)
+#: What counts as a secret, in the order in which equal starts are listed.
+RULES = GENERAL_RULES + FORMAT_RULES
 
 
 def literal_runs(nodes) -> list[list[str]]:
