@@ -21,16 +21,39 @@ SAMPLE_ROWS = 20_000
 HIDDEN, STEPS, BATCH, RATE = 24, 1500, 1024, 0.01
 KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" ", b"\t\n\r", b".,;:'\"()-", b"!?", b"#$%&*+/<=>@[\\]^_`{|}~")
 
+#: The kind of each byte in sequences of kinds: capitals, small and other letters, digits, spaces, line ends, stops, marks, symbols.
+SEQUENCE_KINDS = np.full(256, 7, "u1")
+SEQUENCE_KINDS[128:] = 1
+for number, kind in enumerate((*KINDS[:5], b".!?", b",;:'\"()-")):
+    SEQUENCE_KINDS[list(kind)] = number
+#: Sequences of four kinds are counted in two to the power of so many buckets.
+SEQUENCE_BITS = 6
+
 
 def is_held_out(id_col: Column) -> Column:
     """Whether a document is kept out of training; a null id is not."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
 
 
+def sequences(data: np.ndarray) -> np.ndarray:
+    """How often four kinds of characters follow each other, a run of one kind counting once.
+
+    This tells how words are put together: which of them begin with a capital, end a sentence, or carry symbols.
+    """
+    kinds = SEQUENCE_KINDS[data]
+    kinds = kinds[np.diff(kinds, prepend=np.uint8(255)) != 0].astype("u4")
+    if len(kinds) < 4:
+        return np.zeros(1 << SEQUENCE_BITS)
+    fours = kinds[:-3] * 512 + kinds[1:-2] * 64 + kinds[2:-1] * 8 + kinds[3:]
+    buckets = fours * np.uint32(2654435761) >> np.uint32(32 - SEQUENCE_BITS)
+    return np.sqrt(np.bincount(buckets, minlength=1 << SEQUENCE_BITS) / len(fours))
+
+
 def features(text: str) -> list[float]:
-    """Shares of kinds of characters, repetition, and lengths, over the whole text."""
+    """Shares and sequences of kinds of characters, repetition, and lengths, over the whole text."""
     data = text.encode()
-    seen = np.bincount(np.frombuffer(data, "u1"), minlength=256)
+    numbers = np.frombuffer(data, "u1")
+    seen = np.bincount(numbers, minlength=256)
     words, lines = text.split(), text.split("\n")
     n, w = len(data) or 1, len(words) or 1
     return [
@@ -42,6 +65,7 @@ def features(text: str) -> list[float]:
         len(lines) / w,
         np.log1p(len(words)),
         np.log1p(n / w),
+        *sequences(numbers),
     ]
 
 
