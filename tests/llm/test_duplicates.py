@@ -9,7 +9,7 @@ from hashlib import sha256
 
 import pytest
 
-from reelscope.llm import exact_dedup, line_dedup, near_dedup, passages
+from reelscope.llm import components, exact_dedup, line_dedup, near_dedup, passages
 from reelscope.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, row string, kept string, line string"
@@ -93,6 +93,27 @@ def test_connected_components(spark):
     assert found == {9: 6, 8: 6, 7: 6, 6: 6, 3: 1, 2: 1, 1: 1} | dict.fromkeys(range(100, 161), 100)
 
 
+def test_components_that_no_task_sees_whole(spark, monkeypatch):
+    rng = random.Random(3)
+    edges = [(i, i + 1) for i in range(100, 180)] + [(500, i) for i in range(501, 540)] + [(rng.randrange(1000, 1100), rng.randrange(1000, 1100)) for _ in range(70)]
+    rng.shuffle(edges)
+    expected = {n: n for edge in edges for n in edge if edge[0] != edge[1]}
+    for _ in expected:
+        for a, b in edges:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    monkeypatch.setattr(components, "BLOCK_EDGES", 4)
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_size)
+    spark.conf.set(batch_size, 2)
+    try:
+        found = components.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(9)).collect()
+    finally:
+        spark.conf.set(batch_size, before)
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_repeated_passages(spark, texts):
     words = {i: (t or "").encode().split() for i, t in texts}
     seen = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
