@@ -149,3 +149,13 @@ def test_topic_words_belong_together(spark):
             if a != b:
                 lifts[t == u].append(len(rows) * (holds[a] & holds[b]).sum() / (holds[a].sum() * holds[b].sum()))
     assert np.mean(lifts[True]) >= 1.5 * np.mean(lifts[False])
+
+
+def test_best_unseen_movies_of_a_block():
+    asked = pd.DataFrame({"user": [3, 1, 2], "features": [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]], "seen": [[5, 7], None, [1, 5, 7, 8]]})
+    offered = pd.DataFrame({"item": [8, 5, 7, 1, 9], "features": [[2.0, 1.0], [9.0, 0.0], [8.0, 4.0], [2.0, 3.0], [1.0, 3.0]]})
+    found = models.best_unseen(asked, offered, 2)
+    # No more than two for each user, however many are seen; ties go to the smaller item.
+    assert sorted(map(tuple, found.to_numpy().tolist())) == [(1, 1, 3), (1, 7, 4), (2, 9, 0), (3, 1, 2), (3, 8, 2)]
+    assert len(models.best_unseen(asked, offered, 10)) == 3 + 5 + 1
+    assert models.best_unseen(asked, offered[:0], 2).empty
