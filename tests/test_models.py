@@ -159,3 +159,19 @@ def test_best_unseen_movies_of_a_block():
     assert sorted(map(tuple, found.to_numpy().tolist())) == [(1, 1, 3), (1, 7, 4), (2, 9, 0), (3, 1, 2), (3, 8, 2)]
     assert len(models.best_unseen(asked, offered, 10)) == 3 + 5 + 1
     assert models.best_unseen(asked, offered[:0], 2).empty
+
+
+def test_recommendations_from_several_blocks(spark, monkeypatch):
+    rows = [(u, m, 1.0 + (u * m) % 5 * 0.9, 1, 1) for u in range(30) for m in range(40) if (u + 3 * m) % 4]
+    # One user has rated all movies but three.
+    rows += [(99, m, 3.0 + m % 3, 1, 1) for m in range(37)]
+    ratings = spark.createDataFrame(rows, "user_id LONG, movie_id LONG, rating DOUBLE, ts LONG, shard INT")
+    movies = spark.createDataFrame([(m, f"Movie {m}", "Drama") for m in range(40)], "movie_id LONG, title STRING, genres STRING")
+    whole = models.als_recommendations(ratings, movies).toPandas().sort_values(["user_id", "rank"])
+    monkeypatch.setattr(models, "SCORED_USERS", 8)
+    monkeypatch.setattr(models, "SCORED_MOVIES", 9)
+    found = models.als_recommendations(ratings, movies).toPandas().sort_values(["user_id", "rank"])
+    assert found[["user_id", "rank"]].to_numpy().tolist() == whole[["user_id", "rank"]].to_numpy().tolist()
+    assert np.allclose(found.score, whole.score, atol=1e-3)
+    assert set(found.movie_id[found.user_id == 99]) == {37, 38, 39}
+    assert not {(u, m) for u, m, *_ in rows} & set(zip(found.user_id, found.movie_id))
