@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from reelscope.llm import components, exact_dedup, line_dedup, near_dedup, passages
@@ -197,3 +198,11 @@ def test_columns_of_any_name_come_back_unchanged(spark):
     for found in kept:
         assert found.columns == docs.columns and {tuple(r)[2:] for r in found.collect()} == {tuple("abcdefghi")}
     assert [found.count() for found in kept] == [2, 2, 3]
+
+
+def test_common_shingles_come_last():
+    sets = [np.array(s, "u8") for s in ([1, 2, 3, 4, 5, 6, 7, 8, 9, 10], [2, 4], [2**63, 2**63 + 1, 2**63 + 2], [])]
+    common = np.array([1, 2, 4, 2**63], "u8")
+    found = near_dedup.first_of_each(sets, common, 50)
+    assert [f.tolist() for f in found] == [[3, 5, 6, 7, 8, 9], [2, 4], [2**63 + 1, 2**63 + 2], []]
+    assert [f.tolist() for f in near_dedup.first_of_each(sets[:1], common[:0], 80)] == [[1, 2, 3]]

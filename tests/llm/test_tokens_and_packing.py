@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelscope.llm import byte_bpe, packing, queries
+from reelscope.llm.words import portions
 
 #: Made up for the test: white space of all kinds, contractions, other scripts, control characters.
 TEXTS = [
@@ -97,3 +99,10 @@ def test_plan_uses_every_piece_once_with_little_padding():
             used[length] += copies * times
     assert used == counts
     assert padding < 0.02 * sum(length * n for length, n in counts.items())
+
+
+def test_batches_are_taken_in_portions():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(size))}) for size in (1203, 0, 500)]
+    found = list(portions(iter(batches), 500))
+    assert [batch.num_rows for batch in found] == [500, 500, 203, 500]
+    assert [n for batch in found for n in batch["n"].to_pylist()] == [*range(1203), *range(500)]
