@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.plans.quality import RATING_COLUMNS
 from reelscope.sources.tables import ARRIVALS_SCHEMA
-from reelscope.streaming.runner import read_table, run_upserts
+from reelscope.streaming.runner import read_table, run_batches
 
 DAY = 86_400
 INTAKE_SCHEMA = (
@@ -46,7 +46,7 @@ def run_intake(
         valid = F.col("has_movie") & F.col("has_user") & on_scale
         return found.select(*RATING_COLUMNS, "first.*", "n_received", F.when(valid, "ratings").otherwise("quarantine").alias("target"))
 
-    return run_upserts(ratings, checkpoint, output, every, check, ["target"])
+    return run_batches(ratings, checkpoint, output, every, check, ["target"])
 
 
 def rating_intake(spark: SparkSession, output: str) -> DataFrame:
@@ -68,7 +68,7 @@ def run_visits(
     days = ratings.groupBy("user_id", F.floor(F.col("ts") / DAY).alias("day")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.collect_set("movie_id").alias("movies")
     )
-    return run_upserts(days, checkpoint, output, every)
+    return run_batches(days, checkpoint, output, every)
 
 
 def rater_visits(spark: SparkSession, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.aggregates import mean_of
 from reelscope.plans.ratings import utc_day
 from reelscope.sources.tables import RATINGS_SCHEMA
-from reelscope.streaming.runner import read_table, run_upserts
+from reelscope.streaming.runner import read_sums, read_table, run_batches
 
 MOVIE_TOTALS_SCHEMA = "movie_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE"
 DAY_TOTALS_SCHEMA = "day DATE, n_rows BIGINT, n_ratings BIGINT, sum_rating DOUBLE"
@@ -41,7 +41,7 @@ def run_movie_stats(
     Processes every file available now and stops, or with ``every`` keeps
     running on that interval and returns the running query.
     """
-    return run_upserts(movie_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
+    return run_batches(movie_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
 
 
 def movie_stats(spark: SparkSession, output: str) -> DataFrame:
@@ -50,13 +50,9 @@ def movie_stats(spark: SparkSession, output: str) -> DataFrame:
     return totals.select("movie_id", "n_ratings", mean_of("sum_rating", "n_ratings").alias("avg_rating"))
 
 
-def day_totals(stream: DataFrame) -> DataFrame:
-    """Running row count, rating count and rating sum per UTC day of ts.
-
-    No watermark either: a row for any day, however late, updates that day,
-    and the state holds one small row per day.
-    """
-    return stream.groupBy(utc_day("ts").alias("day")).agg(
+def day_totals(ratings: DataFrame) -> DataFrame:
+    """Row count, rating count and rating sum per UTC day of ts; a row counts for its day, however late it comes."""
+    return ratings.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
 
@@ -64,10 +60,11 @@ def day_totals(stream: DataFrame) -> DataFrame:
 def run_daily_rating_counts(
     spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> StreamingQuery | None:
-    return run_upserts(day_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
+    return run_batches(rating_stream(spark, source, max_files_per_trigger), checkpoint, output, every, day_totals)
 
 
 def daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
     """``day, n_rows, n_ratings, avg_rating`` from the per-day totals table."""
-    totals = read_table(spark, output, DAY_TOTALS_SCHEMA, ["day"])
+    batches = read_sums(spark, output, DAY_TOTALS_SCHEMA, ["day"])
+    totals = batches.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_ratings", "sum_rating")])
     return totals.select("day", "n_rows", "n_ratings", mean_of("sum_rating", "n_ratings").alias("avg_rating"))

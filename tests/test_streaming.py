@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -180,3 +181,30 @@ def test_a_continuous_query_keeps_the_table_current(spark):
         "movie_id", "n_ratings", "avg_rating"
     )
     assert_same_rows(SR.movie_stats(spark, output).toPandas(), expected.toPandas())
+
+
+def count_days(spark, source, checkpoint, output):
+    SR.run_daily_rating_counts(spark, source, checkpoint, output, max_files_per_trigger=2)
+    return SR.daily_rating_counts(spark, output)
+
+
+STATELESS = [count_days]
+
+
+@pytest.mark.parametrize("run", STATELESS)
+def test_sums_need_no_state_and_survive_a_replay(spark, run):
+    t = Tables(spark, table_folder("odd"))
+    tmp = tempfile.mkdtemp()
+    source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
+    tables = {count_days: t.ratings}
+    split_into_files(tables[run](), source, range(PIECES))
+    found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
+    assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
+    written = spark.read.parquet(output).groupBy("batch").count().orderBy(F.desc("batch")).first()
+    # As after a crash between writing the last batch and noting it as done.
+    commits = os.path.join(checkpoint, "commits")
+    last = written["batch"]
+    again = os.path.join(tmp, "again")
+    shutil.copytree(checkpoint, again, ignore=lambda path, names: [n for n in names if path == commits and n.strip(".").startswith(f"{last}")])
+    assert_same_rows(run(spark, os.path.join(source, "*"), again, output).toPandas(), found)
+    assert spark.read.parquet(output).where(F.col("batch") == last).count() == 2 * written["count"]
