@@ -188,7 +188,13 @@ def count_days(spark, source, checkpoint, output):
     return SR.daily_rating_counts(spark, output)
 
 
-STATELESS = [count_days]
+def count_words(spark, source, checkpoint, output):
+    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    SV.run_word_counts(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
+    return SV.read_word_counts(spark, output)
+
+
+STATELESS = [count_days, count_words]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -196,7 +202,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     t = Tables(spark, table_folder("odd"))
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings}
+    tables = {count_days: t.ratings, count_words: t.reviews}
     split_into_files(tables[run](), source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
