@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.plans.quality import RATING_COLUMNS
+from reelscope.sources.batches import read_batches
 from reelscope.sources.tables import ARRIVALS_SCHEMA
 from reelscope.streaming.runner import read_table, run_batches
 
@@ -55,6 +56,12 @@ def rating_intake(spark: SparkSession, output: str) -> DataFrame:
     return rows.select("arrival_no", "received_ts", *RATING_COLUMNS, "n_received", (F.col("target") == "ratings").alias("valid"))
 
 
+def rater_days(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", F.floor(F.col("ts") / DAY).alias("day")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.collect_set("movie_id").alias("movies")
+    )
+
+
 def run_visits(
     spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> StreamingQuery | None:
@@ -65,15 +72,15 @@ def run_visits(
     very active rater is spread over as many groups as there are days.
     """
     ratings = arrival_stream(spark, source, max_files_per_trigger).where(F.col("rating").isNotNull())
-    days = ratings.groupBy("user_id", F.floor(F.col("ts") / DAY).alias("day")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.collect_set("movie_id").alias("movies")
-    )
-    return run_batches(days, checkpoint, output, every)
+    return run_batches(ratings, checkpoint, output, every, rater_days)
 
 
 def rater_visits(spark: SparkSession, output: str) -> DataFrame:
     """``user_id, first_ts, last_ts, n_movies`` of each visit so far; a pause of 24 hours or more ends a visit."""
-    days = read_table(spark, output, DAYS_SCHEMA, ["user_id", "day"])
+    # Batches that share a day, or were written twice, add nothing to each other's extremes and sets.
+    days = read_batches(spark, output, DAYS_SCHEMA).groupBy("user_id", "day").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.flatten(F.collect_list("movies")).alias("movies")
+    )
     by_day = Window.partitionBy("user_id").orderBy("day")
     starts = F.coalesce(F.col("first_ts") - F.lag("last_ts").over(by_day) >= DAY, F.lit(True))
     begun = days.withColumn("begins", F.when(starts, F.col("first_ts")))

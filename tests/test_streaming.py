@@ -194,7 +194,12 @@ def count_words(spark, source, checkpoint, output):
     return SV.read_word_counts(spark, output)
 
 
-STATELESS = [count_days, count_words]
+def find_visits(spark, source, checkpoint, output):
+    SA.run_visits(spark, source, checkpoint, output, max_files_per_trigger=2)
+    return SA.rater_visits(spark, output)
+
+
+STATELESS = [count_days, count_words, find_visits]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -202,7 +207,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     t = Tables(spark, table_folder("odd"))
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings, count_words: t.reviews}
+    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals}
     split_into_files(tables[run](), source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
