@@ -199,7 +199,13 @@ def find_visits(spark, source, checkpoint, output):
     return SA.rater_visits(spark, output)
 
 
-STATELESS = [count_days, count_words, find_visits]
+def clean(spark, source, checkpoint, output):
+    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    SV.run_clean_reviews(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
+    return SV.clean_reviews(spark, output)
+
+
+STATELESS = [count_days, count_words, find_visits, clean]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -207,7 +213,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     t = Tables(spark, table_folder("odd"))
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals}
+    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews}
     split_into_files(tables[run](), source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
