@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.aggregates import mean_of
 from reelscope.plans.ratings import utc_day
 from reelscope.sources.tables import RATINGS_SCHEMA
-from reelscope.streaming.runner import read_sums, read_table, run_batches
+from reelscope.streaming.runner import read_sums, run_batches
 
 MOVIE_TOTALS_SCHEMA = "movie_id BIGINT, n_ratings BIGINT, sum_rating DOUBLE"
 DAY_TOTALS_SCHEMA = "day DATE, n_rows BIGINT, n_ratings BIGINT, sum_rating DOUBLE"
@@ -23,12 +23,9 @@ def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def movie_totals(stream: DataFrame) -> DataFrame:
-    """Running count and sum of ratings per movie; rows without a rating are ignored, repeats count.
-
-    There is no watermark: a late row updates its movie like any other.
-    """
-    return stream.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """Count and sum of ratings per movie; rows without a rating are ignored, repeats and late rows count."""
+    return ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.count("rating").alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
 
@@ -41,12 +38,13 @@ def run_movie_stats(
     Processes every file available now and stops, or with ``every`` keeps
     running on that interval and returns the running query.
     """
-    return run_batches(movie_totals(rating_stream(spark, source, max_files_per_trigger)), checkpoint, output, every)
+    return run_batches(rating_stream(spark, source, max_files_per_trigger), checkpoint, output, every, movie_totals)
 
 
 def movie_stats(spark: SparkSession, output: str) -> DataFrame:
     """``movie_id, n_ratings, avg_rating`` from the per-movie totals table."""
-    totals = read_table(spark, output, MOVIE_TOTALS_SCHEMA, ["movie_id"])
+    batches = read_sums(spark, output, MOVIE_TOTALS_SCHEMA, ["movie_id"])
+    totals = batches.groupBy("movie_id").agg(*[F.sum(c).alias(c) for c in ("n_ratings", "sum_rating")])
     return totals.select("movie_id", "n_ratings", mean_of("sum_rating", "n_ratings").alias("avg_rating"))
 
 

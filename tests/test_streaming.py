@@ -205,7 +205,12 @@ def clean(spark, source, checkpoint, output):
     return SV.clean_reviews(spark, output)
 
 
-STATELESS = [count_days, count_words, find_visits, clean]
+def count_movies(spark, source, checkpoint, output):
+    SR.run_movie_stats(spark, source, checkpoint, output, max_files_per_trigger=2)
+    return SR.movie_stats(spark, output)
+
+
+STATELESS = [count_days, count_words, find_visits, clean, count_movies]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -213,7 +218,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     t = Tables(spark, table_folder("odd"))
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews}
+    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews, count_movies: t.ratings}
     split_into_files(tables[run](), source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
