@@ -210,7 +210,13 @@ def count_movies(spark, source, checkpoint, output):
     return SR.movie_stats(spark, output)
 
 
-STATELESS = [count_days, count_words, find_visits, clean, count_movies]
+def count_sentiments(spark, source, checkpoint, output):
+    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    SV.run_sentiment_counts(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
+    return SV.read_sentiment_counts(spark, output)
+
+
+STATELESS = [count_days, count_words, find_visits, clean, count_movies, count_sentiments]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -218,7 +224,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     t = Tables(spark, table_folder("odd"))
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews, count_movies: t.ratings}
+    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews, count_movies: t.ratings, count_sentiments: t.reviews}
     split_into_files(tables[run](), source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
