@@ -32,6 +32,16 @@ def test_raters_meet_within_a_day_at_three_movies(spark):
         assert found == {(1, 2): (3, 4, 0.75), (2, 3): (3, 3, 1.0)}
 
 
+def test_chance_meetings_make_no_possible_pair(spark):
+    # Users 1 to 3 meet at movies 1 to 3, users 4 to 9 join them at movie 1 only, and 4 and 5 at movie 4 too.
+    met = [(u, m) for u in (1, 2, 3) for m in (1, 2, 3)] + [(u, 1) for u in range(4, 10)] + [(4, 4), (5, 4)]
+    visits = spark.createDataFrame([(u, m, m, m * 86_400, m * 86_400) for u, m in met], "user_id LONG, movie_id LONG, day LONG, first LONG, last LONG")
+    # No movie is crowded, then movie 1 is, then all are.
+    for crowd in (100, 5, 0):
+        found = {(r.x, r.y) for r in together.possible_pairs(visits, crowd).collect()}
+        assert found >= {(1, 2), (1, 3), (2, 3)} and len(found) <= (4 if crowd == 0 else 3)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_bundles_over_whole_tables(spark, which):
     liked = {}
