@@ -13,7 +13,7 @@ from reelscope import folder
 from reelscope.plans import ratings as R
 from reelscope.plans import reviews as RV
 from reelscope.sources.batches import append_batch, newest, read_batches
-from reelscope.sources.tables import ARRIVALS_SCHEMA, Tables
+from reelscope.sources.tables import ARRIVALS_SCHEMA, RATINGS_SCHEMA, REVIEWS_SCHEMA, Tables
 from reelscope.streaming import arrivals as SA
 from reelscope.streaming import ratings as SR
 from reelscope.streaming import reviews as SV
@@ -189,7 +189,7 @@ def count_days(spark, source, checkpoint, output):
 
 
 def count_words(spark, source, checkpoint, output):
-    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    stopwords = spark.createDataFrame([("the",)], "stopword STRING")
     SV.run_word_counts(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
     return SV.read_word_counts(spark, output)
 
@@ -200,7 +200,7 @@ def find_visits(spark, source, checkpoint, output):
 
 
 def clean(spark, source, checkpoint, output):
-    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    stopwords = spark.createDataFrame([("the",)], "stopword STRING")
     SV.run_clean_reviews(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
     return SV.clean_reviews(spark, output)
 
@@ -211,7 +211,7 @@ def count_movies(spark, source, checkpoint, output):
 
 
 def count_sentiments(spark, source, checkpoint, output):
-    stopwords = Tables(spark, table_folder("odd")).stopwords()
+    stopwords = spark.createDataFrame([("the",)], "stopword STRING")
     SV.run_sentiment_counts(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
     return SV.read_sentiment_counts(spark, output)
 
@@ -221,11 +221,17 @@ STATELESS = [count_days, count_words, find_visits, clean, count_movies, count_se
 
 @pytest.mark.parametrize("run", STATELESS)
 def test_sums_need_no_state_and_survive_a_replay(spark, run):
-    t = Tables(spark, table_folder("odd"))
+    ratings = [(n % 7, n % 5, None if n % 11 == 0 else 3.5, n * 9_000, 1) for n in range(90)]
+    if run in (count_days, count_movies):
+        table = spark.createDataFrame(ratings, RATINGS_SCHEMA)
+    elif run is find_visits:
+        table = spark.createDataFrame([(n, n, *row) for n, row in enumerate(ratings)], ARRIVALS_SCHEMA)
+    else:
+        # Made-up reviews, several to an id.
+        table = spark.createDataFrame([(str(n % 9), f"the phone{n} works", "battery", "phones", "positive") for n in range(90)], REVIEWS_SCHEMA)
     tmp = tempfile.mkdtemp()
     source, checkpoint, output = (os.path.join(tmp, x) for x in ("source", "checkpoint", "output"))
-    tables = {count_days: t.ratings, count_words: t.reviews, find_visits: t.rating_arrivals, clean: t.reviews, count_movies: t.ratings, count_sentiments: t.reviews}
-    split_into_files(tables[run](), source, range(PIECES))
+    split_into_files(table, source, range(PIECES))
     found = run(spark, os.path.join(source, "*"), checkpoint, output).toPandas()
     assert len(found) and not os.path.exists(os.path.join(checkpoint, "state"))
     written = spark.read.parquet(output).groupBy("batch").count().orderBy(F.desc("batch")).first()
