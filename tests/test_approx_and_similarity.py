@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,12 @@ def test_near_duplicates_against_all_pairs(spark, duck_cache, which):
     for pair, j in got.items():
         assert pair in exact and abs(exact[pair] - j) < 1e-12
     assert len(strong & set(got)) >= 0.9 * len(strong)
+
+
+def test_common_raters_are_summed_across_batches():
+    kinds = {"a": pa.int64(), "ra": pa.float64(), "b": pa.list_(pa.int64()), "rb": pa.list_(pa.float64())}
+    rows = [(1, 2.0, [8, 9], [3.0, 1.0]), (1, 4.0, [9], [5.0]), (1, 1.0, [9, 8], [2.0, 4.0]), (2, 3.0, [9], [3.0]), (2, 1.0, [9], [2.0])]
+    batches = [pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*part), kinds.values())], [*kinds]) for part in (rows[:2], rows[2:4], rows[4:])]
+    found = [tuple(row.values()) for batch in SM.sum_common_raters(iter(batches), 2) for row in batch.to_pylist()]
+    assert sorted(found) == [(1, 8, 10.0, 5.0, 25.0, 2), (1, 9, 24.0, 21.0, 30.0, 3), (2, 9, 11.0, 10.0, 13.0, 2)]
+    assert len([row for batch in SM.sum_common_raters(iter(batches), 3) for row in batch.to_pylist()]) == 1
