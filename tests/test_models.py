@@ -175,3 +175,13 @@ def test_recommendations_from_several_blocks(spark, monkeypatch):
     assert np.allclose(found.score, whole.score, atol=1e-3)
     assert set(found.movie_id[found.user_id == 99]) == {37, 38, 39}
     assert not {(u, m) for u, m, *_ in rows} & set(zip(found.user_id, found.movie_id))
+
+
+def test_few_ratings_are_fitted_in_few_blocks(spark, monkeypatch):
+    asked = []
+    fit = models.ALS
+    monkeypatch.setattr(models, "ALS", lambda **options: asked.append(options) or fit(**options))
+    ratings = spark.createDataFrame([(u, m, 4.0, u + m, 1) for u in range(6) for m in range(5) if u != m], "user_id long, movie_id long, rating double, ts long, shard int")
+    movies = spark.createDataFrame([(m,) for m in range(5)], "movie_id long")
+    assert models.unseen_recommendations(ratings, movies).count() == 5
+    assert [(o.get("numUserBlocks", 10), o.get("numItemBlocks", 10)) for o in asked] == [(4, 4)]
