@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def genre_paths(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     A rater takes up a genre with the earliest rating of a movie that lists it. Each
     rater's genres are paired up once for every set of three, whatever its order, so
-    a rater gives a bounded number of rows that are counted before they are shuffled.
+    a rater gives a bounded number of rows. The six orders of a set are counted together, in one pass and before
+    anything is shuffled.
     """
     first_times = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(F.min("ts").alias("ts"))
     listed = first_times.join(movie_genres(movies, distinct=True), "movie_id").select("user_id", F.explode("pieces").alias("genre"), "ts")
@@ -35,10 +38,11 @@ def genre_paths(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     behind = lambda column: F.slice(column, F.col("at") + 2, F.size(column))
     pairs = genres.select("a", F.posexplode("a").alias("at", "x")).select("x", behind("a").alias("b"))
     triples = pairs.select("x", "b", F.posexplode("b").alias("at", "y")).select("x", "y", F.explode(behind("b")).alias("z"))
-    by_time = F.array_sort(F.transform(F.array("x", "y", "z"), lambda g: F.struct(g["ts"].alias("ts"), g["genre"].alias("genre"))))
-    in_turn = (by_time[0]["ts"] < by_time[1]["ts"]) & (by_time[1]["ts"] < by_time[2]["ts"])
-    genre_set = F.array("x.genre", "y.genre", "z.genre").alias("genres")
-    orders = triples.groupBy(genre_set, F.when(in_turn, F.transform(by_time, lambda g: g["genre"])).alias("path")).agg(F.count(F.lit(1)).alias("n_users"))
-    whole = orders.groupBy("genres").agg(F.sum("n_users").alias("n_all"))
-    names = [F.col("path")[n].alias(name) for n, name in enumerate(("first", "second", "third"))]
-    return orders.where("path IS NOT NULL").join(whole, "genres").select(*names, "n_users", "n_all", (F.col("n_users") / F.col("n_all")).alias("share"))
+    orders = [*permutations("xyz")]
+    in_turn = [F.count_if((F.col(f"{a}.ts") < F.col(f"{b}.ts")) & (F.col(f"{b}.ts") < F.col(f"{c}.ts"))).alias(a + b + c) for a, b, c in orders]
+    counts = triples.groupBy(*[F.col(f"{g}.genre").alias(g) for g in "xyz"]).agg(F.count(F.lit(1)).alias("n_all"), *in_turn)
+    names = ("first", "second", "third")
+    paths = [F.struct(*[F.col(g).alias(name) for g, name in zip(order, names, strict=True)], F.col("".join(order)).alias("n_users")) for order in orders]
+    return counts.select(F.explode(F.array(*paths)).alias("path"), "n_all").where("path.n_users > 0").select(
+        "path.*", "n_all", (F.col("path.n_users") / F.col("n_all")).alias("share")
+    )

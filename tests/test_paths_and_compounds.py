@@ -46,3 +46,12 @@ def test_a_word_belongs_to_one_compound(spark):
     cleaned = spark.createDataFrame([(i, w, None, c, None) for i, w, c in rows], "id STRING, words ARRAY<STRING>, aspect STRING, category STRING, sentiment STRING")
     found = {r.id: r.words for r in compounds.join_compound_words(cleaned).collect()}
     assert found["1"] == ["a a", "a", "b"] and found["2"] == ["a a", "a a", "a"] and found["3"] == rows[2][1]
+
+
+def test_the_orders_of_a_genre_set_are_counted_in_one_pass(spark):
+    ratings = spark.createDataFrame([(1, 1, 3.0, 5, 1), (1, 2, 3.0, 6, 1), (1, 3, 3.0, 7, 1), (2, 3, 3.0, 5, 1), (2, 2, 3.0, 6, 1), (2, 1, 3.0, 6, 1)], "user_id long, movie_id long, rating double, ts long, shard int")
+    movies = spark.createDataFrame([(1, "x", "A"), (2, "y", "B"), (3, "z", "C")], "movie_id long, title string, genres string")
+    found = paths.genre_paths(ratings, movies)
+    assert [tuple(row) for row in found.collect()] == [("A", "B", "C", 1, 2, 0.5)]
+    # Sets of three are many: they may be formed only once.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 2
