@@ -185,3 +185,17 @@ def test_few_ratings_are_fitted_in_few_blocks(spark, monkeypatch):
     movies = spark.createDataFrame([(m,) for m in range(5)], "movie_id long")
     assert models.unseen_recommendations(ratings, movies).count() == 5
     assert [(o.get("numUserBlocks", 10), o.get("numItemBlocks", 10)) for o in asked] == [(4, 4)]
+
+
+def test_cells_stay_in_place_when_biases_are_joined(spark):
+    cells = spark.range(4000).selectExpr("id % 90 user_id", "id % 70 movie_id", "1L c", "id % 5 - 2.0D resid")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_user = models.dealt_out(cells, "user_id")
+        known = spark.range(90).selectExpr("id user_id", "0.5D bias")
+        plan = models.next_biases(by_user, known, "user_id", "movie_id", 25.0)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("SortMergeJoin")[1].split("InMemoryRelation")[0]
+        by_user.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
