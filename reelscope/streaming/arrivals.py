@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.plans.quality import RATING_COLUMNS
 from reelscope.sources.batches import read_batches
 from reelscope.sources.tables import ARRIVALS_SCHEMA
-from reelscope.streaming.runner import read_table, run_batches
+from reelscope.streaming.runner import read_sums, run_batches
 
 DAY = 86_400
 INTAKE_SCHEMA = (
@@ -33,27 +33,31 @@ def run_intake(
 
     Ratings of known movies and users on the half-star scale go to
     ``<output>/target=ratings``, all others to ``<output>/target=quarantine``.
-    Known ratings stay in the query's state, so a repeat is recognised at any distance.
+    Each batch adds its ratings to these tables once, with the times it received them;
+    ``rating_intake`` joins a rating's batches, so a repeat is recognised at any distance.
     """
     arrivals = arrival_stream(spark, source, max_files_per_trigger)
     first = F.min(F.struct("arrival_no", "received_ts")).alias("first")
-    ratings = arrivals.groupBy(*RATING_COLUMNS).agg(first, F.count(F.lit(1)).alias("n_received"))
     known_movies = movies.select("movie_id", F.lit(True).alias("has_movie")).distinct()
     known_users = users.select("user_id", F.lit(True).alias("has_user")).distinct()
     on_scale = F.col("rating").between(0.5, 5) & (F.col("rating") * 2 % 1 == 0)
 
     def check(rows: DataFrame) -> DataFrame:
-        found = rows.join(known_movies, "movie_id", "left").join(known_users, "user_id", "left")
+        ratings = rows.groupBy(*RATING_COLUMNS).agg(first, F.count(F.lit(1)).alias("n_received"))
+        found = ratings.join(known_movies, "movie_id", "left").join(known_users, "user_id", "left")
         valid = F.col("has_movie") & F.col("has_user") & on_scale
         return found.select(*RATING_COLUMNS, "first.*", "n_received", F.when(valid, "ratings").otherwise("quarantine").alias("target"))
 
-    return run_batches(ratings, checkpoint, output, every, check, ["target"])
+    return run_batches(arrivals, checkpoint, output, every, check, ["target"])
 
 
 def rating_intake(spark: SparkSession, output: str) -> DataFrame:
     """Every rating taken in so far, with its first arrival, the times it was received, and whether it is valid."""
-    rows = read_table(spark, output, INTAKE_SCHEMA, RATING_COLUMNS)
-    return rows.select("arrival_no", "received_ts", *RATING_COLUMNS, "n_received", (F.col("target") == "ratings").alias("valid"))
+    first = F.min(F.struct("arrival_no", "received_ts")).alias("first")
+    rows = read_sums(spark, output, INTAKE_SCHEMA, RATING_COLUMNS).groupBy(*RATING_COLUMNS).agg(
+        first, F.sum("n_received").alias("n_received"), F.max(F.col("target") == "ratings").alias("valid")
+    )
+    return rows.select("first.*", *RATING_COLUMNS, "n_received", "valid")
 
 
 def rater_days(ratings: DataFrame) -> DataFrame:

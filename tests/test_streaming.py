@@ -199,6 +199,12 @@ def find_visits(spark, source, checkpoint, output):
     return SA.rater_visits(spark, output)
 
 
+def take_in(spark, source, checkpoint, output):
+    movies, users = spark.range(5).toDF("movie_id"), spark.range(6).toDF("user_id")
+    SA.run_intake(spark, source, movies, users, checkpoint, output, max_files_per_trigger=2)
+    return SA.rating_intake(spark, output)
+
+
 def clean(spark, source, checkpoint, output):
     stopwords = spark.createDataFrame([("the",)], "stopword STRING")
     SV.run_clean_reviews(spark, source, stopwords, checkpoint, output, max_files_per_trigger=2)
@@ -216,7 +222,7 @@ def count_sentiments(spark, source, checkpoint, output):
     return SV.read_sentiment_counts(spark, output)
 
 
-STATELESS = [count_days, count_words, find_visits, clean, count_movies, count_sentiments]
+STATELESS = [count_days, count_words, find_visits, take_in, clean, count_movies, count_sentiments]
 
 
 @pytest.mark.parametrize("run", STATELESS)
@@ -224,7 +230,7 @@ def test_sums_need_no_state_and_survive_a_replay(spark, run):
     ratings = [(n % 7, n % 5, None if n % 11 == 0 else 3.5, n * 9_000, 1) for n in range(90)]
     if run in (count_days, count_movies):
         table = spark.createDataFrame(ratings, RATINGS_SCHEMA)
-    elif run is find_visits:
+    elif run in (find_visits, take_in):
         table = spark.createDataFrame([(n, n, *row) for n, row in enumerate(ratings)], ARRIVALS_SCHEMA)
     else:
         # Made-up reviews, several to an id.
