@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.aggregates import mean_of
+from reelscope.operators.partitioning import portions
+from reelscope.plans.quality import RATING_COLUMNS
 
 HOUR = 3600
 #: Ratings that each side of a shift needs.
@@ -64,19 +66,50 @@ def totals_before(ratings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def dealt_by_hour(ratings: DataFrame, key: str, parts: int) -> DataFrame:
+    """``ratings`` with their ``hour``, dealt out by ``key`` and hour, so that a popular movie's ratings are spread."""
+    return ratings.withColumn("hour", F.floor(F.col("ts") / HOUR)).repartition(parts, key, "hour")
+
+
+def with_totals_before(rows: DataFrame, ratings: DataFrame, key: str, parts: int) -> DataFrame:
+    """``rows`` with ``n_before`` and ``sum_before`` of the ``ratings`` of their ``key`` before their ts, and ``n_all`` and ``sum_all``.
+
+    Each row stands for ``n`` of the ratings that add up to ``total``, and is dealt out by
+    ``key`` and ``hour``. Running totals take two steps, over the rows of an hour and over
+    hours, so that no window grows with the number of ratings of a popular movie.
+    """
+    added = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    by_hour, whole = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(key)
+    hours = dealt_by_hour(ratings.select(key, "ts", "rating"), key, parts).groupBy(key, "hour").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    past = hours.repartition(parts, key).select(
+        key, "hour", added("n", by_hour).alias("past_n"), added("total", by_hour).alias("past_total"),
+        added("n", whole).alias("n_all"), added("total", whole).alias("sum_all"),
+    ).repartition(parts, key, "hour")
+    earlier = Window.partitionBy(key, "hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumns({"n_before": added("n", earlier), "sum_before": added("total", earlier)})
+    return within.join(past, [key, "hour"]).withColumns(
+        {"n_before": F.col("n_before") + F.col("past_n"), "sum_before": F.col("sum_before") + F.col("past_total")}
+    ).drop("past_n", "past_total")
+
+
 def rating_history_features(ratings: DataFrame) -> DataFrame:
     """Each rating with the count and mean of earlier ratings of its movie and by its rater.
 
     Earlier means a smaller timestamp, so ratings of the same second never count
     for each other. Repeated rows all count; means are null where nothing was known.
+    They are held as one row with their number until the end.
     """
+    parts = portions(ratings)
     known = ratings.where(F.col("rating").isNotNull())
-    found = known
+    found = dealt_by_hour(known, "movie_id", parts).groupBy(*RATING_COLUMNS, "hour").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
     for name in ("movie", "user"):
-        before = totals_before(known, f"{name}_id")
-        mean = mean_of("sum_before", "n_before").alias(f"{name}_avg")
-        found = found.join(before.select(f"{name}_id", "ts", F.col("n_before").alias(f"{name}_n"), mean), [f"{name}_id", "ts"])
-    return found.select("user_id", "movie_id", "rating", "ts", "shard", "movie_n", "movie_avg", "user_n", "user_avg")
+        if name == "user":
+            found = found.repartition(parts, "user_id", "hour")
+        before = with_totals_before(found, known, f"{name}_id", parts)
+        features = {f"{name}_n": F.col("n_before"), f"{name}_avg": mean_of("sum_before", "n_before")}
+        found = before.withColumns(features).drop("n_before", "sum_before", "n_all", "sum_all")
+    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "n")))
+    return each.select(*RATING_COLUMNS, "movie_n", "movie_avg", "user_n", "user_avg")
 
 
 def movie_rating_shifts(ratings: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def test_features_never_look_ahead(spark):
     }
 
 
+def test_repeated_ratings_keep_their_rows_and_count_later(spark):
+    rows = [(1, 5, 4.0, 100)] * 3 + [(2, 5, 1.0, 101)]
+    found = sorted(tuple(r) for r in history.rating_history_features(ratings_of(spark, rows)).collect())
+    assert found == [(1, 5, 4.0, 100, 1, 0, None, 0, None)] * 3 + [(2, 5, 1.0, 101, 1, 3, 4.0, 0, None)]
+
+
 def test_shift_of_a_movie(spark):
     rows = [(u, 5, 4.0, u * 4000) for u in range(6)] + [(u, 5, 1.0, u * 4000) for u in range(6, 12)]
     rows += [(u, 6, 3.0, u) for u in range(20)] + [(u, 7, float(u % 5 + 1), u) for u in range(9)]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from reelscope import folder
 from reelscope.operators.dedupe import keep_greatest
-from reelscope.operators.partitioning import spread
+from reelscope.operators.partitioning import portions, spread
 from reelscope.operators.ranking import number_rows, top_k_per_group
+from tests.conftest import table_folder
 
 
 def test_line_numbers_are_dense_and_ordered_across_partitions(spark):
@@ -35,3 +38,16 @@ def test_spread_only_adds_partitions_when_there_are_too_few(spark):
     assert spread(few, 4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)
     assert spread(many, 4).rdd.getNumPartitions() == 6
+
+
+@pytest.mark.parametrize("name", ["rating_history_features"])
+def test_rows_are_dealt_out_by_their_number_before_grouping(spark, name):
+    """Where there are nearly as many groups as rows, no task may hold more of them when the table grows."""
+    plan = getattr(folder, name)(spark, table_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_portions_grow_with_the_table(spark):
+    least = spark.sparkContext.defaultParallelism
+    assert portions(spark.range(10)) == least
+    assert portions(spark.range(1000), 10) == 100
