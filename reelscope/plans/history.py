@@ -48,24 +48,6 @@ QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY strength DESC, shift_t
 """
 
 
-def totals_before(ratings: DataFrame, key: str) -> DataFrame:
-    """``n_before`` and ``sum_before`` of the ratings before each ``(key, ts)`` that has ratings.
-
-    Ratings are first added up by second. Running totals then take two steps, over
-    the seconds of an hour and over hours, so that no window grows with the number
-    of ratings of a popular movie.
-    """
-    seconds = ratings.groupBy(key, "ts").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).withColumn("hour", F.floor(F.col("ts") / HOUR))
-    hours = seconds.groupBy(key, "hour").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    earlier = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    by_hour, by_second = Window.partitionBy(key).orderBy("hour"), Window.partitionBy(key, "hour").orderBy("ts")
-    past = hours.select(key, "hour", earlier("n", by_hour).alias("past_n"), earlier("total", by_hour).alias("past_total"))
-    within = seconds.select(key, "hour", "ts", earlier("n", by_second).alias("n"), earlier("total", by_second).alias("total"))
-    return within.join(past, [key, "hour"]).select(
-        key, "ts", (F.col("n") + F.col("past_n")).alias("n_before"), (F.col("total") + F.col("past_total")).alias("sum_before")
-    )
-
-
 def dealt_by_hour(ratings: DataFrame, key: str, parts: int) -> DataFrame:
     """``ratings`` with their ``hour``, dealt out by ``key`` and hour, so that a popular movie's ratings are spread."""
     return ratings.withColumn("hour", F.floor(F.col("ts") / HOUR)).repartition(parts, key, "hour")
@@ -119,11 +101,12 @@ def movie_rating_shifts(ratings: DataFrame) -> DataFrame:
     the sizes of both sides; each needs at least LEAST_SIDE ratings. Ties go to the
     earliest moment.
     """
-    known = ratings.where(F.col("rating").isNotNull())
-    whole = known.groupBy("movie_id").agg(F.count("rating").alias("n"), F.sum("rating").alias("total")).where(F.col("n") >= 2 * LEAST_SIDE)
-    n_after, sum_after = F.col("n") - F.col("n_before"), F.col("total") - F.col("sum_before")
+    parts = portions(ratings)
+    known = ratings.where(F.col("rating").isNotNull()).select("movie_id", "ts", "rating")
+    seconds = dealt_by_hour(known, "movie_id", parts).groupBy("movie_id", "hour", "ts").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    n_after, sum_after = F.col("n_all") - F.col("n_before"), F.col("sum_all") - F.col("sum_before")
     splits = (
-        totals_before(known, "movie_id").join(whole, "movie_id")
+        with_totals_before(seconds, known, "movie_id", parts)
         .where((F.col("n_before") >= LEAST_SIDE) & (n_after >= LEAST_SIDE))
         .select("movie_id", "ts", "n_before", (F.col("sum_before") / F.col("n_before")).alias("avg_before"), n_after.alias("n_after"), (sum_after / n_after).alias("avg_after"))
     )
