@@ -12,13 +12,15 @@ from reelscope.plans.reviews import CLEANED_CTE, KEY, USABLE_CTE, label_rows, us
 MIN_SPLIT_OCCURRENCES = 20
 
 
-def word_document_frequency(cleaned: DataFrame) -> DataFrame:
+def word_document_frequency(cleaned: DataFrame, parts: int | None = None) -> DataFrame:
     """Per word: occurrences, cleaned rows containing it and distinct reviews containing it.
 
-    Counted in three nested aggregations (row, review, word), each partially
+    Counted in three nested aggregations (row, review, word). Words are dealt out with
+    their review's id, into ``parts`` partitions if given, for the first two; the last one is partially
     aggregated, so a very common word never gathers its rows in one task.
     """
-    per_row = word_occurrences(cleaned, *KEY).groupBy("word", *KEY).agg(F.count(F.lit(1)).alias("_c"))
+    dealt = word_occurrences(cleaned, *KEY).repartition(*([parts] if parts else []), "id", "word")
+    per_row = dealt.groupBy("word", *KEY).agg(F.count(F.lit(1)).alias("_c"))
     per_review = per_row.groupBy("word", "id").agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_rows"))
     return per_review.groupBy("word").agg(
         F.sum("_c").cast("bigint").alias("freq"),
