@@ -40,7 +40,7 @@ def test_spread_only_adds_partitions_when_there_are_too_few(spark):
     assert spread(many, 4).rdd.getNumPartitions() == 6
 
 
-@pytest.mark.parametrize("name", ["rating_history_features", "movie_rating_shifts", "word_document_frequency", "user_genre_profile"])
+@pytest.mark.parametrize("name", ["rating_history_features", "movie_rating_shifts", "word_document_frequency", "user_genre_profile", "duplicate_rating_rows"])
 def test_rows_are_dealt_out_by_their_number_before_grouping(spark, name):
     """Where there are nearly as many groups as rows, no task may hold more of them when the table grows."""
     plan = getattr(folder, name)(spark, table_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
