@@ -33,8 +33,8 @@ def run_intake(
 
     Ratings of known movies and users on the half-star scale go to
     ``<output>/target=ratings``, all others to ``<output>/target=quarantine``.
-    Each batch adds its ratings to these tables once, with the times it received them;
-    ``rating_intake`` joins a rating's batches, so a repeat is recognised at any distance.
+    The tables are what is known: each batch looks its ratings up there, so that a repeat
+    is recognised at any distance and keeps its first arrival, and adds the times it received them.
     """
     arrivals = arrival_stream(spark, source, max_files_per_trigger)
     first = F.min(F.struct("arrival_no", "received_ts")).alias("first")
@@ -43,7 +43,11 @@ def run_intake(
     on_scale = F.col("rating").between(0.5, 5) & (F.col("rating") * 2 % 1 == 0)
 
     def check(rows: DataFrame) -> DataFrame:
-        ratings = rows.groupBy(*RATING_COLUMNS).agg(first, F.count(F.lit(1)).alias("n_received"))
+        same = [F.col(f"known.{c}").eqNullSafe(F.col(f"new.{c}")) for c in RATING_COLUMNS]
+        known = read_batches(spark, output, INTAKE_SCHEMA).select(*RATING_COLUMNS, "arrival_no", "received_ts", F.lit(0).alias("n"))
+        repeated = known.alias("known").join(rows.select(*RATING_COLUMNS).alias("new"), same, "left_semi")
+        both = rows.withColumn("n", F.lit(1)).unionByName(repeated)
+        ratings = both.groupBy(*RATING_COLUMNS).agg(first, F.sum("n").alias("n_received"))
         found = ratings.join(known_movies, "movie_id", "left").join(known_users, "user_id", "left")
         valid = F.col("has_movie") & F.col("has_user") & on_scale
         return found.select(*RATING_COLUMNS, "first.*", "n_received", F.when(valid, "ratings").otherwise("quarantine").alias("target"))
